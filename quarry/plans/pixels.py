@@ -161,9 +161,13 @@ def quantize(pixels: DataFrame, k: int = COLOURS, rounds: int = QUANT_ROUNDS, et
                        (F.col("b") / 256.0).alias("pz"))
     labelled = px.join(centres, "image_id").withColumn("near", _nearest_in_array(F.col("centres")))
     colour = F.element_at(F.col("centres"), F.col("near.i") + 1)
-    to_channel = lambda v: clamp(F.floor(v * 256.0).cast("int"))
-    return labelled.select("image_id", "x", "y", to_channel(colour["cx"]).alias("r"), to_channel(colour["cy"]).alias("g"),
-                           to_channel(colour["cz"]).alias("b"), F.lit(255).alias("a"))
+    return labelled.select("image_id", "x", "y", _to_channel(colour["cx"]).alias("r"),
+                           _to_channel(colour["cy"]).alias("g"), _to_channel(colour["cz"]).alias("b"),
+                           F.lit(255).alias("a"))
+
+
+def _to_channel(v: F.Column) -> F.Column:
+    return clamp(F.floor(v * 256.0).cast("int"))
 
 
 def quantize_colors(spark: SparkSession, base: str) -> DataFrame:
