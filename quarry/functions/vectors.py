@@ -40,22 +40,46 @@ def power_sum(a: Column, p: float) -> Column:
     return F.aggregate(a, F.lit(0.0), lambda acc, v: acc + F.pow(F.abs(v), F.lit(p)))
 
 
-def nearest(coords: list[Column], centres: list[tuple], as_double: bool = True) -> Column:
+def _sq_sql(coords: list[str], centre: list[str]) -> str:
+    return " + ".join(f"(({p}) - ({c})) * (({p}) - ({c}))" for p, c in zip(coords, centre))
+
+
+def nearest_sql(coords: list[str], centres: list[list[str]], skip_nulls: bool = False) -> str:
+    """SQL text of struct(d, i) for the nearest of the given centres (lowest index on ties).
+
+    ``coords`` and the centre coordinates are SQL expressions. The result is a
+    ``least`` over one struct per centre; with ``skip_nulls`` a centre with a
+    null coordinate is left out (``least`` ignores nulls).
+    """
+    parts = []
+    for i, cen in enumerate(centres):
+        item = f"named_struct('d', {_sq_sql(coords, cen)}, 'i', {i})"
+        if skip_nulls:
+            nulls = " OR ".join(f"({c}) IS NULL" for c in cen)
+            item = f"CASE WHEN {nulls} THEN NULL ELSE {item} END"
+        parts.append(item)
+    return parts[0] if len(parts) == 1 else "least(" + ", ".join(parts) + ")"
+
+
+def nearest(coords: list[Column] | list[str], centres: list[tuple], as_double: bool = True) -> Column:
     """struct(d, i): the least squared distance to a small literal list of centres
     and the lowest centre index reaching it.
 
-    The centre list is a literal array in the plan, so the assignment is a
-    narrow projection with no join and no shuffle.
+    The centres are literals in the plan and the minimum is a ``least`` over
+    one struct per centre, so the assignment is a narrow, code-generated
+    projection with no join and no shuffle. The expression is built as one
+    SQL text, so its size costs nothing on the Python side. ``coords`` are
+    column names.
     """
-    cast = "double" if as_double else "long"
-    arr = F.array(*[
-        F.struct(*[F.lit(float(v) if as_double else int(v)).cast(cast).alias(f"c{j}") for j, v in enumerate(c)],
-                 F.lit(i).alias("i"))
-        for i, c in enumerate(centres)
-    ])
-    pts = [c.cast(cast) for c in coords]
-
-    def dist(c):
-        return F.struct(squared_distance(pts, [c[f"c{j}"] for j in range(len(coords))]).alias("d"), c["i"].alias("i"))
-
-    return F.array_min(F.transform(arr, dist))
+    cast = "DOUBLE" if as_double else "BIGINT"
+    cols = [f"CAST(`{c}` AS {cast})" for c in coords]
+    lits = [[f"CAST({float(v)!r} AS DOUBLE)" if as_double else f"CAST({int(v)} AS BIGINT)" for v in c]
+            for c in centres]
+    return F.expr(nearest_sql(cols, lits))
+
+
+def nearest_of_columns(coords: list[str], centres: list[list[str]]) -> Column:
+    """struct(d, i) of the nearest centre whose coordinates are columns of the row
+    (names given as strings); a centre with a null coordinate is skipped."""
+    return F.expr(nearest_sql([f"CAST(`{c}` AS DOUBLE)" for c in coords],
+                              [[f"`{c}`" for c in cen] for cen in centres], skip_nulls=True))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import global_row_number
+from quarry.operators.sizing import materialize
 
 
 @dataclass
@@ -50,33 +51,31 @@ def bfs(edges: DataFrame, starts: DataFrame, max_depth: int = 5000, compact_ever
     ``edges`` has src, dst and label. Repeated edges count once and self-loops
     are ignored (they never shorten a path).
     """
-    e = (edges.select("src", "dst", "label").where(F.col("src") != F.col("dst")).distinct()
-         .checkpoint(eager=True))
-    level = (starts.select("node").distinct()
-             .select("node", F.lit(0).alias("dist"), F.lit(None).cast("long").alias("prev"),
-                     F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("prank"))
-             .checkpoint(eager=True))
+    e, _ = materialize(edges.select("src", "dst", "label").where(F.col("src") != F.col("dst")).distinct())
+    level, _ = materialize(starts.select("node").distinct()
+                           .select("node", F.lit(0).alias("dist"), F.lit(None).cast("long").alias("prev"),
+                                   F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("prank")))
     levels = [level]
     visited = level.select("node")
     for depth in range(1, max_depth + 1):
         cand = (level.select(F.col("node").alias("src"), F.col("prank").alias("parent_rank"))
                 .join(e, "src")
                 .join(visited, F.col("dst") == F.col("node"), "left_anti"))
-        best = (cand.groupBy(F.col("dst").alias("node"))
-                .agg(F.min(F.struct("parent_rank", "label", "src")).alias("b"))
-                .select("node", F.col("b.parent_rank").alias("parent_rank"), F.col("b.label").alias("label"),
-                        F.col("b.src").alias("prev"))
-                .checkpoint(eager=True))
-        size = best.count()
+        best, size = materialize(
+            cand.groupBy(F.col("dst").alias("node"))
+            .agg(F.min(F.struct("parent_rank", "label", "src")).alias("b"))
+            .select("node", F.col("b.parent_rank").alias("parent_rank"), F.col("b.label").alias("label"),
+                    F.col("b.src").alias("prev")))
         if size == 0:
             break
         level = (_dense_rank(best, size)
                  .select("node", F.lit(depth).alias("dist"), "prev", "label", "prank")
                  .checkpoint(eager=True))
+        level = level.coalesce(best.rdd.getNumPartitions())
         levels.append(level)
         visited = visited.unionByName(level.select("node"))
         if depth % compact_every == 0:
-            visited = visited.checkpoint(eager=True)
+            visited, _ = materialize(visited)
     return Levels(levels)
 
 

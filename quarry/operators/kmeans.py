@@ -24,11 +24,27 @@ class KMeansResult:
     rounds: int
 
 
+def centre_row(spark, centres: list[tuple]) -> DataFrame:
+    """The centres as one row of columns c<i>_<j> (k * dims doubles)."""
+    dims = len(centres[0])
+    schema = ", ".join(f"c{i}_{j} double" for i in range(len(centres)) for j in range(dims))
+    return spark.createDataFrame([tuple(float(v) for c in centres for v in c)], schema)
+
+
+def with_nearest(points: DataFrame, coords: list[str], centres: list[tuple], out: str = "_near") -> DataFrame:
+    """Add struct(d, i): squared distance to and index of the nearest centre (lowest index on ties).
+
+    The at most ``k`` centres are literals of one code-generated expression,
+    so assignment is a narrow projection: no join, no shuffle.
+    """
+    return points.withColumn(out, nearest(coords, centres))
+
+
 def _round_stats(points: DataFrame, coords: list[str], weight: str | None, centres: list[tuple],
                  integer: bool) -> dict[int, tuple]:
     w = F.col(weight) if weight else F.lit(1)
-    near = nearest([F.col(c) for c in coords], centres, as_double=True)
-    assigned = points.select(near["i"].alias("_c"), *[F.col(c) for c in coords], w.alias("_w"))
+    assigned = with_nearest(points, coords, centres).select(
+        F.col("_near.i").alias("_c"), *[F.col(c) for c in coords], w.alias("_w"))
     if integer:
         sums = [F.sum(F.col(c).cast("long") * F.col("_w")).alias(f"s{j}") for j, c in enumerate(coords)]
     else:
@@ -82,9 +98,8 @@ def lloyd(points: DataFrame, coords: list[str], seeds: list[tuple], *, weight: s
 def assign(points: DataFrame, coords: list[str], centres: list[tuple], integer: bool = False,
            centre: str = "centre", dist: str = "dist2") -> DataFrame:
     """Label every point with its nearest centre (lowest index on ties) and the squared distance."""
-    near = nearest([F.col(c) for c in coords], centres, as_double=not integer)
-    return points.withColumn("_near", near).withColumn(centre, F.col("_near.i")) \
-        .withColumn(dist, F.col("_near.d")).drop("_near")
+    return (with_nearest(points, coords, centres).withColumn(centre, F.col("_near.i"))
+            .withColumn(dist, F.col("_near.d")).drop("_near"))
 
 
 def update_centroids(points: DataFrame, coords: list[str], centres: list[tuple], centre: str = "centre") -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.pixels import clamp, pack_argb, pack_rgba
+from quarry.functions.vectors import nearest_of_columns
 from quarry.operators.blur import box_blur as blur_op
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
@@ -112,57 +113,68 @@ def density_seeds(spark: SparkSession, base: str, k: int = COLOURS) -> DataFrame
     return density_seed_table(_pixels(spark, base), k)
 
 
-def _nearest_in_array(centres: F.Column) -> F.Column:
-    """struct(d, i) of the nearest centre in an array<struct<i, cx, cy, cz>> column."""
-    return F.array_min(F.transform(centres, lambda c: F.struct(
-        ((F.col("px") - c["cx"]) ** 2 + (F.col("py") - c["cy"]) ** 2 + (F.col("pz") - c["cz"]) ** 2).alias("d"),
-        c["i"].alias("i"))))
+def _centre_cols(k: int) -> list[list[str]]:
+    return [[f"c{i}_{a}" for a in "xyz"] for i in range(k)]
+
+
+def _widen(centres: DataFrame, k: int) -> DataFrame:
+    """One row per image with the centre coordinates as columns c<i>_x, c<i>_y, c<i>_z."""
+    return centres.groupBy("image_id").pivot("i", list(range(k))).agg(
+        F.first("cx").alias("x"), F.first("cy").alias("y"), F.first("cz").alias("z"))
+
+
+def _rename_pivot(wide: DataFrame, k: int) -> DataFrame:
+    return wide.selectExpr("image_id", *[f"`{i}_{a}` AS c{i}_{a}" for i in range(k) for a in "xyz"])
 
 
 def quantize(pixels: DataFrame, k: int = COLOURS, rounds: int = QUANT_ROUNDS, eta: float = QUANT_ETA) -> DataFrame:
     """Repaint every pixel with the colour of its cluster (alpha 255).
 
     Points are colours scaled by 1/256, weighted by their pixel count; seeds
-    come from :func:`density_seed_table`. Rounds stop when every image's
-    centres move by at most ``eta`` (squared) or after ``rounds`` rounds.
+    come from :func:`density_seed_table`. Each image's centres travel as one
+    row of 3k columns joined to its colours, so the nearest-centre search is
+    plain code-generated arithmetic. Rounds stop when every image's centres
+    move by at most ``eta`` (squared) or after ``rounds`` rounds.
     """
+    coords = ["px", "py", "pz"]
     colours = (pixels.groupBy("image_id", "r", "g", "b").agg(F.count(F.lit(1)).alias("w"))
-               .select("image_id", "r", "g", "b", "w",
-                       (F.col("r") / 256.0).alias("px"), (F.col("g") / 256.0).alias("py"),
+               .select("image_id", "w", (F.col("r") / 256.0).alias("px"), (F.col("g") / 256.0).alias("py"),
                        (F.col("b") / 256.0).alias("pz"))
                .checkpoint(eager=True))
-    seeds = density_seed_table(pixels, k)
-    centres = (seeds.groupBy("image_id")
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   F.col("seed_no").alias("i"), (F.col("r") / 256.0).alias("cx"),
-                   (F.col("g") / 256.0).alias("cy"), (F.col("b") / 256.0).alias("cz")))).alias("centres"))
-               .checkpoint(eager=True))
+    long_centres = (density_seed_table(pixels, k)
+                    .select("image_id", F.col("seed_no").alias("i"), (F.col("r") / 256.0).alias("cx"),
+                            (F.col("g") / 256.0).alias("cy"), (F.col("b") / 256.0).alias("cz"))
+                    .checkpoint(eager=True))
     for _ in range(rounds):
-        labelled = colours.join(centres, "image_id").withColumn("near", _nearest_in_array(F.col("centres")))
-        sums = (labelled.groupBy("image_id", F.col("near.i").alias("i"))
+        wide = _rename_pivot(_widen(long_centres, k), k)
+        labelled = colours.join(wide, "image_id").select(
+            "image_id", "w", *coords, nearest_of_columns(coords, _centre_cols(k))["i"].alias("i"))
+        sums = (labelled.groupBy("image_id", "i")
                 .agg((F.sum(F.col("px") * F.col("w")) / F.sum("w")).alias("nx"),
                      (F.sum(F.col("py") * F.col("w")) / F.sum("w")).alias("ny"),
                      (F.sum(F.col("pz") * F.col("w")) / F.sum("w")).alias("nz")))
-        old = centres.select("image_id", F.explode("centres").alias("c")).select("image_id", "c.*")
-        moved = (old.join(sums, ["image_id", "i"], "left")
-                 .select("image_id", "i", "cx", "cy", "cz",
-                         F.coalesce("nx", "cx").alias("nx"), F.coalesce("ny", "cy").alias("ny"),
-                         F.coalesce("nz", "cz").alias("nz")))
-        nxt = (moved.groupBy("image_id")
-               .agg(F.array_sort(F.collect_list(F.struct(
-                   "i", F.col("nx").alias("cx"), F.col("ny").alias("cy"), F.col("nz").alias("cz")))).alias("centres"),
-                    F.max((F.col("nx") - F.col("cx")) ** 2 + (F.col("ny") - F.col("cy")) ** 2
-                          + (F.col("nz") - F.col("cz")) ** 2).alias("shift"))
-               .checkpoint(eager=True))
-        centres = nxt.select("image_id", "centres")
-        if nxt.where(F.col("shift") > eta).limit(1).count() == 0:
+        moved = (long_centres.join(sums, ["image_id", "i"], "left")
+                 .select("image_id", "i", F.coalesce("nx", "cx").alias("nx"), F.coalesce("ny", "cy").alias("ny"),
+                         F.coalesce("nz", "cz").alias("nz"),
+                         ((F.coalesce("nx", "cx") - F.col("cx")) ** 2 + (F.coalesce("ny", "cy") - F.col("cy")) ** 2
+                          + (F.coalesce("nz", "cz") - F.col("cz")) ** 2).alias("shift"))
+                 .checkpoint(eager=True))
+        long_centres = moved.select("image_id", "i", F.col("nx").alias("cx"), F.col("ny").alias("cy"),
+                                    F.col("nz").alias("cz"))
+        if moved.where(F.col("shift") > eta).limit(1).count() == 0:
             break
-    px = pixels.select("image_id", "x", "y", (F.col("r") / 256.0).alias("px"), (F.col("g") / 256.0).alias("py"),
-                       (F.col("b") / 256.0).alias("pz"))
-    labelled = px.join(centres, "image_id").withColumn("near", _nearest_in_array(F.col("centres")))
-    colour = F.element_at(F.col("centres"), F.col("near.i") + 1)
-    return labelled.select("image_id", "x", "y", _to_channel(colour["cx"]).alias("r"),
-                           _to_channel(colour["cy"]).alias("g"), _to_channel(colour["cz"]).alias("b"),
+    wide = _rename_pivot(_widen(long_centres, k), k)
+    px = pixels.select("image_id", "x", "y", "r", "g", "b", (F.col("r") / 256.0).alias("px"),
+                       (F.col("g") / 256.0).alias("py"), (F.col("b") / 256.0).alias("pz"))
+    labelled = px.join(wide, "image_id", "left").withColumn("i", nearest_of_columns(coords, _centre_cols(k))["i"])
+
+    def pick(axis: str) -> F.Column:
+        return F.expr("CASE i " + " ".join(f"WHEN {i} THEN c{i}_{axis}" for i in range(k)) + " END")
+
+    return labelled.select("image_id", "x", "y",
+                           F.coalesce(_to_channel(pick("x")), F.col("r")).alias("r"),
+                           F.coalesce(_to_channel(pick("y")), F.col("g")).alias("g"),
+                           F.coalesce(_to_channel(pick("z")), F.col("b")).alias("b"),
                            F.lit(255).alias("a"))
 
 

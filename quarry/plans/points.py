@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import dot_product, euclidean_norm, nearest, power_sum
+from quarry.functions.vectors import dot_product, euclidean_norm, power_sum
 from quarry.operators import kmeans
 from quarry.operators.ordering import global_row_number, top_k
+from quarry.operators.sizing import materialize
 from quarry.sources.tables import read_table
 
 K = 32
@@ -43,7 +44,7 @@ def seed_centres(valid: DataFrame, k: int = K) -> list[tuple]:
 
 
 def fit(valid: DataFrame, k: int = K, eta: float = ETA, max_rounds: int = MAX_ROUNDS) -> kmeans.KMeansResult:
-    pts = valid.select(*COORDS).checkpoint(eager=True)
+    pts, _ = materialize(valid.select(*COORDS))
     return kmeans.lloyd(pts, COORDS, seed_centres(valid, k), max_rounds=max_rounds, eta=eta, stop="each")
 
 
@@ -67,9 +68,13 @@ def kmeans_points(spark: SparkSession, base: str) -> DataFrame:
 def cluster_snr(spark: SparkSession, base: str) -> DataFrame:
     valid = _valid(spark, base)
     result = fit(valid)
-    near = nearest([F.col(c) for c in COORDS], result.centres) if result.centres else F.lit(None)
+    if result.centres:
+        valid = kmeans.with_nearest(valid, COORDS, result.centres)
+        dist = F.sqrt(F.col("_near.d"))
+    else:
+        dist = F.lit(None).cast("double")
     sums = valid.select(F.sqrt(F.col("x") ** 2 + F.col("y") ** 2 + F.col("z") ** 2).alias("len"),
-                        F.sqrt(near["d"]).alias("dist")) \
+                        dist.alias("dist")) \
         .agg(F.sum("len").alias("sound"), F.sum("dist").alias("noise"))
     return sums.select(F.when(F.col("noise") != 0, F.col("sound") / F.col("noise")).alias("snr"))
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.kmeans import lloyd
+from quarry.operators.kmeans import lloyd, with_nearest
+from quarry.operators.sizing import materialize
 from quarry.operators.ordering import global_row_number, top_k, top_k_per_group
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -117,15 +118,13 @@ def cluster_report(vecs: DataFrame, languages=LANGUAGES, per_stratum: int = PER_
     seeds = strata_sample(vecs, per_stratum).orderBy("lang_index", "rank").select("x", "best_score").collect()
     seeds = [(int(r["x"]), int(r["best_score"])) for r in seeds]
     # Equal vectors collapse into one weighted point, which shrinks every round.
-    weighted = (vecs.groupBy("x", "best_score").agg(F.count(F.lit(1)).alias("w"))
-                .checkpoint(eager=True))
+    weighted, _ = materialize(vecs.groupBy("x", "best_score").agg(F.count(F.lit(1)).alias("w")))
     result = lloyd(weighted, ["x", "best_score"], seeds, weight="w", integer=True,
                    max_rounds=max_rounds, eta=eta, stop="sum")
     if not result.centres:
         return spark.createDataFrame([], "lang string, percent double, size int, median_score int")
-    from quarry.functions.vectors import nearest
-    near = nearest([F.col("x"), F.col("best_score")], result.centres, as_double=True)
-    labelled = weighted.select(near["i"].alias("centre"), "x", "best_score", "w")
+    labelled = with_nearest(weighted, ["x", "best_score"], result.centres).select(
+        F.col("_near.i").alias("centre"), "x", "best_score", "w")
     sizes = labelled.groupBy("centre").agg(F.sum("w").alias("size"))
     lang = (labelled.groupBy("centre", (F.col("x") / F.lit(SPREAD)).cast("int").alias("li"))
             .agg(F.sum("w").alias("cnt"))
