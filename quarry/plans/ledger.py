@@ -20,7 +20,9 @@ from quarry.sources.tables import read_table
 
 
 def unique_entries(ledger: DataFrame) -> DataFrame:
-    return ledger.dropDuplicates(["entry_id"])
+    """One row per entry id. Copies of an entry are identical rows, so a
+    distinct over the projected columns removes them with a hash aggregation."""
+    return ledger.distinct()
 
 
 def signed_amount(kind_col: str = "kind", amount_col: str = "amount"):
@@ -73,7 +75,9 @@ def sparse_add(left: DataFrame, right: DataFrame, keys: list[str], value: str) -
 
 
 def net_by_day(spark: SparkSession, base: str) -> DataFrame:
-    e = _entries(spark, base, "account", "kind", "amount", "posted_at").where(F.col("amount").isNotNull())
+    # filtering before de-duplication is exact (copies are identical) and reaches the scan
+    e = unique_entries(read_table(spark, base, "ledger").where(F.col("amount").isNotNull())
+                       .select("entry_id", "account", "kind", "amount", "posted_at"))
     k = normalized_kind(F.col("kind"))
     # calendar day in UTC, independent of the session time zone
     day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("posted_at")) / F.lit(86_400_000_000)).cast("int"))

@@ -128,7 +128,8 @@ def usage_summary(survey: DataFrame, id_col: str | None = "tucaseid") -> DataFra
     ]
     summary = survey.where(F.col("telfs") <= 4).select(*cols)
     if id_col:
-        summary = summary.dropDuplicates([id_col])
+        # repeated respondents are identical rows, so their summaries are too
+        summary = summary.distinct()
     return summary
 
 
