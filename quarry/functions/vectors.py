@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -44,42 +44,31 @@ def _sq_sql(coords: list[str], centre: list[str]) -> str:
     return " + ".join(f"(({p}) - ({c})) * (({p}) - ({c}))" for p, c in zip(coords, centre))
 
 
-def nearest_sql(coords: list[str], centres: list[list[str]], skip_nulls: bool = False) -> str:
-    """SQL text of struct(d, i) for the nearest of the given centres (lowest index on ties).
-
-    ``coords`` and the centre coordinates are SQL expressions. The result is a
-    ``least`` over one struct per centre; with ``skip_nulls`` a centre with a
-    null coordinate is left out (``least`` ignores nulls).
-    """
-    parts = []
-    for i, cen in enumerate(centres):
-        item = f"named_struct('d', {_sq_sql(coords, cen)}, 'i', {i})"
-        if skip_nulls:
-            nulls = " OR ".join(f"({c}) IS NULL" for c in cen)
-            item = f"CASE WHEN {nulls} THEN NULL ELSE {item} END"
-        parts.append(item)
-    return parts[0] if len(parts) == 1 else "least(" + ", ".join(parts) + ")"
-
-
-def nearest(coords: list[Column] | list[str], centres: list[tuple], as_double: bool = True) -> Column:
-    """struct(d, i): the least squared distance to a small literal list of centres
+def add_nearest(df: DataFrame, coords: list[str], centres: list[list[str]], out: str = "_near") -> DataFrame:
+    """Add ``out`` = struct(d, i): the least squared distance to the given centres
     and the lowest centre index reaching it.
 
-    The centres are literals in the plan and the minimum is a ``least`` over
-    one struct per centre, so the assignment is a narrow, code-generated
-    projection with no join and no shuffle. The expression is built as one
-    SQL text, so its size costs nothing on the Python side. ``coords`` are
-    column names.
+    ``coords`` and the centre coordinates are SQL expressions over the row
+    (literals or columns). The distances are computed once as plain doubles;
+    the minimum is a ``least`` of them and the index the first centre equal to
+    it. A centre with a null coordinate has a null distance and is skipped.
+    Everything is one code-generated projection built from SQL text, so the
+    number of centres costs nothing on the Python side.
     """
-    cast = "DOUBLE" if as_double else "BIGINT"
-    cols = [f"CAST(`{c}` AS {cast})" for c in coords]
-    lits = [[f"CAST({float(v)!r} AS DOUBLE)" if as_double else f"CAST({int(v)} AS BIGINT)" for v in c]
-            for c in centres]
-    return F.expr(nearest_sql(cols, lits))
-
-
-def nearest_of_columns(coords: list[str], centres: list[list[str]]) -> Column:
-    """struct(d, i) of the nearest centre whose coordinates are columns of the row
-    (names given as strings); a centre with a null coordinate is skipped."""
-    return F.expr(nearest_sql([f"CAST(`{c}` AS DOUBLE)" for c in coords],
-                              [[f"`{c}`" for c in cen] for cen in centres], skip_nulls=True))
+    k = len(centres)
+    dists = [f"{_sq_sql(coords, cen)} AS `_q_d{i}`" for i, cen in enumerate(centres)]
+    low = f"least({', '.join(f'`_q_d{i}`' for i in range(k))})" if k > 1 else "`_q_d0`"
+    # never null (-1 when no centre is usable), so joins on it infer no null filters
+    idx = "coalesce(CASE " + " ".join(f"WHEN `_q_d{i}` = `_q_m` THEN {i}" for i in range(k)) + " END, -1)"
+    keep = [f"`{c}`" for c in df.columns]
+    return (df.selectExpr(*keep, *dists)
+            .selectExpr(*keep, *[f"`_q_d{i}`" for i in range(k)], f"{low} AS `_q_m`")
+            .selectExpr(*keep, f"named_struct('d', `_q_m`, 'i', {idx}) AS `{out}`"))
+
+
+def literal_centres(centres: list[tuple]) -> list[list[str]]:
+    return [[f"CAST({float(v)!r} AS DOUBLE)" for v in c] for c in centres]
+
+
+def column_coords(cols: list[str]) -> list[str]:
+    return [f"CAST(`{c}` AS DOUBLE)" for c in cols]

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.vectors import nearest
+from quarry.functions.vectors import add_nearest, column_coords, literal_centres
 
 
 @dataclass
@@ -37,7 +37,7 @@ def with_nearest(points: DataFrame, coords: list[str], centres: list[tuple], out
     The at most ``k`` centres are literals of one code-generated expression,
     so assignment is a narrow projection: no join, no shuffle.
     """
-    return points.withColumn(out, nearest(coords, centres))
+    return add_nearest(points, column_coords(coords), literal_centres(centres), out)
 
 
 def _round_stats(points: DataFrame, coords: list[str], weight: str | None, centres: list[tuple],

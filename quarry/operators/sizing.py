@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame
 ROWS_PER_PARTITION = 1_000_000
 
 
-def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
-    """Checkpoint ``df``, then coalesce it to about one partition per ``rows_per_partition`` rows.
-
-    Returns the table and its row count. Coalescing merges partitions without
-    a shuffle.
+def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
+                work_per_row: int = 1) -> tuple[DataFrame, int]:
+    """Checkpoint ``df``, then coalesce it to about one partition per
+    ``rows_per_partition / work_per_row`` rows.
+
+    ``work_per_row`` is the relative cost of a row in the rounds that follow
+    (for example the number of centres each point is compared with). Returns
+    the table and its row count. Coalescing merges partitions without a
+    shuffle; a table too costly for its partitions is spread by one round-robin
+    shuffle.
     """
     saved = df.checkpoint(eager=True)
     n = saved.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    if parts < saved.rdd.getNumPartitions():
+    parts = max(1, math.ceil(n * work_per_row / rows_per_partition))
+    have = saved.rdd.getNumPartitions()
+    if parts < have:
         saved = saved.coalesce(parts)
+    elif parts > have:
+        saved = saved.repartition(parts).checkpoint(eager=True)
     return saved, n

@@ -34,7 +34,8 @@ def lattice(steps: int = 4, low: float = 0.125, step: float = 0.25) -> list[tupl
 
 def valid_points(points: DataFrame) -> DataFrame:
     ok = points.where(F.col("features").isNotNull() & (F.size("features") == 3))
-    return ok.select("id", "features", *[F.col("features")[i].alias(c) for i, c in enumerate(COORDS)])
+    # get() tolerates a short array: filters Spark infers later may run before the size check
+    return ok.select("id", "features", *[F.get("features", i).alias(c) for i, c in enumerate(COORDS)])
 
 
 def seed_centres(valid: DataFrame, k: int = K) -> list[tuple]:
@@ -44,7 +45,7 @@ def seed_centres(valid: DataFrame, k: int = K) -> list[tuple]:
 
 
 def fit(valid: DataFrame, k: int = K, eta: float = ETA, max_rounds: int = MAX_ROUNDS) -> kmeans.KMeansResult:
-    pts, _ = materialize(valid.select(*COORDS))
+    pts, _ = materialize(valid.select(*COORDS), work_per_row=k)
     return kmeans.lloyd(pts, COORDS, seed_centres(valid, k), max_rounds=max_rounds, eta=eta, stop="each")
 
 

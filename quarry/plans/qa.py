@@ -118,7 +118,8 @@ def cluster_report(vecs: DataFrame, languages=LANGUAGES, per_stratum: int = PER_
     seeds = strata_sample(vecs, per_stratum).orderBy("lang_index", "rank").select("x", "best_score").collect()
     seeds = [(int(r["x"]), int(r["best_score"])) for r in seeds]
     # Equal vectors collapse into one weighted point, which shrinks every round.
-    weighted, _ = materialize(vecs.groupBy("x", "best_score").agg(F.count(F.lit(1)).alias("w")))
+    weighted, _ = materialize(vecs.groupBy("x", "best_score").agg(F.count(F.lit(1)).alias("w")),
+                              work_per_row=len(seeds))
     result = lloyd(weighted, ["x", "best_score"], seeds, weight="w", integer=True,
                    max_rounds=max_rounds, eta=eta, stop="sum")
     if not result.centres:
