@@ -35,6 +35,9 @@ class Levels:
 # A level with at most this many states is ranked by one sorted window task;
 # larger levels use the distributed row numbering.
 SMALL_LEVEL = 200_000
+# A frontier (or set of reached states) of at most this many counted states is
+# broadcast, so the edge scan is never shuffled.
+BROADCAST_FRONTIER = 1_000_000
 
 
 def _dense_rank(level: DataFrame, size: int) -> DataFrame:
@@ -49,46 +52,75 @@ def bfs(edges: DataFrame, starts: DataFrame, max_depth: int = 5000, compact_ever
     """Levels of a breadth-first search from the ``starts`` states (column ``node``).
 
     ``edges`` has src, dst and label. Repeated edges count once and self-loops
-    are ignored (they never shorten a path).
+    are ignored (they never shorten a path). A new level has at most
+    (previous level size) * (largest out-degree) states; while that bound is
+    at most ``SMALL_LEVEL`` the level is ranked in the same job that builds
+    it, otherwise it is built first and ranked with the distributed row
+    numbering.
     """
     e, _ = materialize(edges.select("src", "dst", "label").where(F.col("src") != F.col("dst")).distinct())
-    level, _ = materialize(starts.select("node").distinct()
-                           .select("node", F.lit(0).alias("dist"), F.lit(None).cast("long").alias("prev"),
-                                   F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("prank")))
+    max_degree = e.groupBy("src").count().agg(F.max("count")).first()[0] or 0
+    level, size = materialize(starts.select("node").distinct()
+                              .select("node", F.lit(0).alias("dist"), F.lit(None).cast("long").alias("prev"),
+                                      F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("prank")))
     levels = [level]
     visited = level.select("node")
+    seen = size
     for depth in range(1, max_depth + 1):
-        cand = (level.select(F.col("node").alias("src"), F.col("prank").alias("parent_rank"))
-                .join(e, "src")
-                .join(visited, F.col("dst") == F.col("node"), "left_anti"))
-        best, size = materialize(
-            cand.groupBy(F.col("dst").alias("node"))
-            .agg(F.min(F.struct("parent_rank", "label", "src")).alias("b"))
-            .select("node", F.col("b.parent_rank").alias("parent_rank"), F.col("b.label").alias("label"),
-                    F.col("b.src").alias("prev")))
+        frontier = level.select(F.col("node").alias("src"), F.col("prank").alias("parent_rank"))
+        if size <= BROADCAST_FRONTIER:
+            frontier = F.broadcast(frontier)
+        reached = F.broadcast(visited) if seen <= BROADCAST_FRONTIER else visited
+        cand = (frontier.join(e, "src")
+                .join(reached, F.col("dst") == F.col("node"), "left_anti"))
+        small = size * max_degree <= SMALL_LEVEL
+        if small:
+            # at most SMALL_LEVEL candidates: one shuffle into a single task serves
+            # both the per-state minimum and the level's ranking
+            cand = cand.repartition(1)
+        best = (cand.groupBy(F.col("dst").alias("node"))
+                .agg(F.min(F.struct("parent_rank", "label", "src")).alias("b"))
+                .select("node", F.col("b.parent_rank").alias("parent_rank"), F.col("b.label").alias("label"),
+                        F.col("b.src").alias("prev")))
+        if small:
+            level, size = materialize(_dense_rank(best, 0).select(
+                "node", F.lit(depth).alias("dist"), "prev", "label", "prank"))
+        else:
+            best, size = materialize(best)
+            level = (_dense_rank(best, size)
+                     .select("node", F.lit(depth).alias("dist"), "prev", "label", "prank")
+                     .checkpoint(eager=True))
         if size == 0:
             break
-        level = (_dense_rank(best, size)
-                 .select("node", F.lit(depth).alias("dist"), "prev", "label", "prank")
-                 .checkpoint(eager=True))
-        level = level.coalesce(best.rdd.getNumPartitions())
         levels.append(level)
+        seen += size
         visited = visited.unionByName(level.select("node"))
         if depth % compact_every == 0:
             visited, _ = materialize(visited)
     return Levels(levels)
 
 
-def path_to(levels: Levels, goal: int) -> list[str]:
-    """Labels of the chosen shortest path to ``goal``, walking back one level at a time."""
-    for d in range(len(levels.levels) - 1, -1, -1):
-        if levels.levels[d].where(F.col("node") == goal).limit(1).count():
-            break
-    else:
-        return []
-    labels, node = [], goal
-    for lv in range(d, 0, -1):
-        row = levels.levels[lv].where(F.col("node") == node).select("prev", "label").first()
-        labels.append(row["label"])
-        node = row["prev"]
-    return labels[::-1]
+WALK_BLOCK = 50
+
+
+def path_to(levels: Levels, goal: int, depth: int) -> list[str]:
+    """Labels of the chosen shortest path to ``goal`` (a state of level ``depth``).
+
+    The walk back follows ``prev`` one level at a time; a block of levels is
+    chained into one plan that carries the labels seen so far, so each job
+    covers ``WALK_BLOCK`` steps and returns one row.
+    """
+    labels: list[str] = []
+    node, lv = goal, depth
+    while lv > 0:
+        cur = (levels.levels[lv].where(F.col("node") == node)
+               .select("prev", F.array(F.col("label")).alias("labels")))
+        low = max(0, lv - WALK_BLOCK)
+        for j in range(lv - 1, low, -1):
+            cur = (levels.levels[j].join(cur.select(F.col("prev").alias("node"), F.col("labels").alias("later")),
+                                         "node")
+                   .select("prev", F.concat(F.array(F.col("label")), F.col("later")).alias("labels")))
+        row = cur.first()
+        labels = list(row["labels"]) + labels
+        node, lv = row["prev"], low
+    return labels

@@ -49,7 +49,7 @@ def shortest_path(spark: SparkSession, base: str) -> DataFrame:
     if goal_row["goal"] is None:
         return spark.createDataFrame([], "goal long, dist int, path array<string>")
     goal = int(goal_row["goal"])
-    path = path_to(levels, goal)
+    path = path_to(levels, goal, len(levels.levels) - 1)
     return spark.createDataFrame([(goal, int(goal_row["dist"]), path)], "goal long, dist int, path array<string>")
 
 
