@@ -72,3 +72,44 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
 def sort_rows(df: DataFrame, order: list[Column]) -> DataFrame:
     """Total sort keeping duplicates (a range shuffle and external sort)."""
     return df.orderBy(*order)
+
+
+def rows_at_ranks(df: DataFrame, order_col: str, ranks: list[int], name: str = "pos",
+                  buckets: int = 1000) -> DataFrame:
+    """The rows at the given 0-based ranks in ascending ``order_col`` (unique, numeric).
+
+    Exact without sorting the table: approximate quantiles give bucket
+    boundaries, a count per bucket (one row per bucket) shows which buckets
+    hold the wanted ranks and at what offset, and only the rows of those
+    buckets are ranked. The table is scanned three times and at most
+    ``len(ranks)`` buckets are shuffled.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    spark = df.sparkSession
+    wanted = sorted(set(int(r) for r in ranks if r >= 0))
+    if not wanted:
+        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
+    probs = [i / buckets for i in range(1, buckets)]
+    quantiles = df.approxQuantile(order_col, probs, 1.0 / (10 * buckets)) if probs else []
+    bounds = sorted(set(b for b in quantiles if b is not None))
+    if bounds:
+        splits = [float("-inf")] + bounds + [float("inf")]
+        keyed = df.withColumn("_q_key", F.col(order_col).cast("double"))
+        bucketed = Bucketizer(splits=splits, inputCol="_q_key", outputCol="_q_b").transform(keyed).drop("_q_key")
+    else:
+        bucketed = df.withColumn("_q_b", F.lit(0.0))
+    counts = sorted((int(r["_q_b"]), int(r["n"])) for r in
+                    bucketed.groupBy("_q_b").agg(F.count(F.lit(1)).alias("n")).collect())
+    targets, start, i = [], 0, 0
+    for b, n in counts:
+        while i < len(wanted) and wanted[i] < start + n:
+            targets.append((float(b), wanted[i] - start + 1, wanted[i]))
+            i += 1
+        start += n
+    if not targets:
+        return df.limit(0).withColumn(name, F.lit(None).cast("long"))
+    chosen = spark.createDataFrame(targets, f"_q_b double, _q_r long, {name} long")
+    inside = bucketed.where(F.col("_q_b").isin([t[0] for t in targets]))
+    ranked = inside.withColumn("_q_r", F.row_number().over(Window.partitionBy("_q_b").orderBy(order_col)))
+    return ranked.join(F.broadcast(chosen), ["_q_b", "_q_r"]).drop("_q_b", "_q_r")

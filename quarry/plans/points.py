@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.vectors import dot_product, euclidean_norm, power_sum
 from quarry.operators import kmeans
-from quarry.operators.ordering import global_row_number, top_k
+from quarry.operators.ordering import rows_at_ranks, top_k
 from quarry.operators.sizing import materialize
 from quarry.sources.tables import read_table
 
@@ -114,8 +114,8 @@ def sample_strided(spark: SparkSession, base: str, k: int = K) -> DataFrame:
         return spark.createDataFrame([], "draw int, id long, features array<double>")
     step = n // k
     draws = spark.createDataFrame([(i, i * step) for i in range(k)], "draw int, pos long")
-    ranked = global_row_number(valid, [F.col("id")], name="pos", start=0)
-    return F.broadcast(draws).join(ranked, "pos").select("draw", "id", "features")
+    picked = rows_at_ranks(valid, "id", [i * step for i in range(k)], name="pos")
+    return F.broadcast(draws).join(picked, "pos").select("draw", "id", "features")
 
 
 def generate_points(spark: SparkSession, base: str, k: int = K, seed: int = SEED) -> DataFrame:

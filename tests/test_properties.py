@@ -192,3 +192,15 @@ def test_bfs_matches_python(spark, small_dir):
     goal = max(dist, key=lambda n: (dist[n], -n))
     row = graph.shortest_path(spark, small_dir).first()
     assert (row["goal"], row["dist"], list(row["path"])) == (goal, dist[goal], list(best[goal][0]))
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 1000])
+def test_rows_at_ranks_exact(spark, buckets):
+    from quarry.operators.ordering import rows_at_ranks
+    rng = random.Random(3)
+    ids = rng.sample(range(-10_000, 10_000), 2500)
+    df = spark.createDataFrame([(i, i * 2) for i in ids], "id long, v long").repartition(5)
+    ranks = [0, 1, 17, 999, 2499, 2500, 123]
+    got = {r["pos"]: r["id"] for r in rows_at_ranks(df, "id", ranks, buckets=buckets).collect()}
+    ordered = sorted(ids)
+    assert got == {r: ordered[r] for r in ranks if r < len(ordered)}
