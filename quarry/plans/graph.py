@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import bfs, path_to
+from quarry.operators.relational import set_difference, set_intersect, set_union
 from quarry.sources.tables import read_table
 
 START_LABEL = "Enter"
@@ -16,19 +17,24 @@ def _edges(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "edges")
 
 
-def all_states(spark: SparkSession, base: str) -> DataFrame:
+def _ends(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     e = _edges(spark, base)
-    return e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
+    return e.select(F.col("src").alias("node")), e.select(F.col("dst").alias("node"))
+
+
+def all_states(spark: SparkSession, base: str) -> DataFrame:
+    sources, targets = _ends(spark, base)
+    return set_union(sources, targets)
 
 
 def through_states(spark: SparkSession, base: str) -> DataFrame:
-    e = _edges(spark, base)
-    return e.select(F.col("src").alias("node")).intersect(e.select(F.col("dst").alias("node")))
+    sources, targets = _ends(spark, base)
+    return set_intersect(sources, targets)
 
 
 def sink_states(spark: SparkSession, base: str) -> DataFrame:
-    e = _edges(spark, base)
-    return e.select(F.col("dst").alias("node")).subtract(e.select(F.col("src").alias("node")))
+    sources, targets = _ends(spark, base)
+    return set_difference(targets, sources)
 
 
 def search(spark: SparkSession, base: str, max_depth: int = MAX_DEPTH):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ledger import balances, normalized_kind
 from quarry.operators.ordering import top_k_per_group
+from quarry.operators.relational import column_totals
 from quarry.operators.scans import chunk_width, run_numbers, running
 from quarry.sources.tables import read_table
 
@@ -49,10 +50,7 @@ def ledger_running_total(spark: SparkSession, base: str) -> DataFrame:
 
 def account_amount_stats(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base, "account", "amount")
-    return e.groupBy("account").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("long").alias("total"),
-        F.max("amount").alias("largest"), F.min("amount").alias("smallest"),
-        F.count("amount").alias("entries"))
+    return column_totals(e, ["account"], "amount").withColumn("total", F.col("total").cast("long"))
 
 
 def account_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import code_point_length
 from quarry.operators.ordering import global_row_number, top_k
+from quarry.operators.relational import distinct_by_key
 from quarry.session import scratch_path
 from quarry.sources.tables import SCHEMAS, read_table
 
@@ -67,10 +68,7 @@ def union_by_user(posts: DataFrame) -> DataFrame:
 
 def first_by_text(posts: DataFrame) -> DataFrame:
     """One post per text, the smallest seq winning."""
-    winner = F.min(F.struct(F.col("seq"), F.col("user"), F.col("retweets")))
-    return (posts.groupBy("text").agg(winner.alias("w"))
-            .select(F.col("w.seq").alias("seq"), F.col("w.user").alias("user"), "text",
-                    F.col("w.retweets").alias("retweets")))
+    return distinct_by_key(posts, ["text"], [F.col("seq")]).select(*POST_COLS)
 
 
 def mentions_any(text: Column, keywords: list[str]) -> Column:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import unzip
 from quarry.sources.tables import read_table
 
 PHONE_PREFIX = "212"
@@ -55,9 +56,8 @@ def accounts_json(spark: SparkSession, base: str) -> DataFrame:
 
 def phone_columns(spark: SparkSession, base: str) -> DataFrame:
     acc = read_table(spark, base, "accounts")
-    return acc.select("account",
-                      F.transform("phone_numbers", lambda p: p["type"]).alias("types"),
-                      F.transform("phone_numbers", lambda p: p["number"]).alias("numbers"))
+    types, numbers = unzip(F.col("phone_numbers"), ["type", "number"])
+    return acc.select("account", types.alias("types"), numbers.alias("numbers"))
 
 
 # DuckDB statements over views named books and accounts.
