@@ -242,3 +242,22 @@ def test_close_pairs_band_join(spark):
     got = {(r["a"], r["b"]) for r in close_pairs(df, "k", "v", 0.5).collect()}
     brute = {(a, b) for a, va in vals for b, vb in vals if a < b and abs(va - vb) < 0.5}
     assert got == brute and (2, 3) in got and (2, 4) not in got
+
+
+def test_walk_matches_step_by_step():
+    import numpy as np
+    from quarry.operators.ledger import DEPOSIT, REFUSE, WITHDRAW, walk
+    rng = np.random.default_rng(5)
+    for trial in range(200):
+        n = int(rng.integers(0, 300))
+        codes = rng.choice([DEPOSIT, WITHDRAW, REFUSE], size=n, p=[0.35, 0.55, 0.1])
+        amounts = rng.integers(1, 100, size=n)
+        start = int(rng.integers(0, 200))
+        b, acc, aft = start, [], []
+        for c, a in zip(codes, amounts):
+            ok = c == DEPOSIT or (c == WITHDRAW and a <= b)
+            b += (a if c == DEPOSIT else -a) if ok else 0
+            acc.append(bool(ok))
+            aft.append(b)
+        got_acc, got_aft, got_final = walk(codes, amounts, start)
+        assert list(got_acc) == acc and list(got_aft) == aft and got_final == b
