@@ -94,7 +94,8 @@ def balances(entries: DataFrame, num_partitions: int | None = None) -> DataFrame
     (same entry_id) are removed inside the account partitioning, so the
     de-duplication costs no extra shuffle.
     """
-    n = num_partitions or int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                              entries.rdd.getNumPartitions())
     prepared = (entries.select("entry_id", "account",
                                entry_code(F.col("kind"), F.col("amount")).alias("code"),
                                F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))

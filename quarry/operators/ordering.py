@@ -17,9 +17,11 @@ _MID = "_q_mid"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+    """Explicit count, else the larger of the shuffle setting and the input's
+    own partition count, so partitions stay about as large as the input splits."""
     if num_partitions:
         return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",

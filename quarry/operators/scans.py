@@ -21,10 +21,13 @@ _CHUNK = "_q_chunk"
 _AGGS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def chunk_width(df: DataFrame, order_col: str, target_chunks: int | None = None, minimum: int = 1024) -> int:
+def chunk_width(df: DataFrame, order_col: str, target_chunks: int | None = None, minimum: int = 1024,
+                maximum: int = 1_000_000) -> int:
     """A chunk width giving about ``target_chunks`` chunks over the order column's range.
 
-    Reads only the minimum and maximum of one column.
+    Order values are unique within a key, so a chunk of width w holds at most
+    w rows of any key: ``maximum`` bounds every window partition however hot
+    a key is. Reads only the minimum and maximum of one column.
     """
     if target_chunks is None:
         target_chunks = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,7 +35,7 @@ def chunk_width(df: DataFrame, order_col: str, target_chunks: int | None = None,
     if row["lo"] is None:
         return minimum
     span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(minimum, int(math.ceil(span / max(1, target_chunks))))
+    return max(minimum, min(maximum, int(math.ceil(span / max(1, target_chunks)))))
 
 
 def _with_chunk(df: DataFrame, order_col: str, width: int) -> DataFrame:
