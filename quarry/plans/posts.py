@@ -111,9 +111,11 @@ def _all(spark: SparkSession, base: str) -> DataFrame:
 
 
 def read_posts(spark: SparkSession, base: str, quarantine_path: str | None = None) -> DataFrame:
+    """Posts with a share count; rows without one are written, with their seq,
+    to a quarantine table (a new folder under the shared checkpoint folder
+    unless a path is given)."""
     good, bad = split_posts(read_table(spark, base, "posts"))
-    if quarantine_path:
-        bad.write.mode("errorifexists").parquet(quarantine_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path or scratch_path(spark, "posts-quarantine"))
     return good
 
 
