@@ -111,17 +111,34 @@ def strata_sample(vecs: DataFrame, per_stratum: int = PER_LANGUAGE) -> DataFrame
             .select("lang_index", F.col("rank").cast("int").alias("rank"), "question_id", "x", "best_score"))
 
 
-def cluster_report(vecs: DataFrame, languages=LANGUAGES, per_stratum: int = PER_LANGUAGE,
-                   max_rounds: int = MAX_ROUNDS, eta: float = ETA) -> DataFrame:
-    """Integer k-means over the vectors, then one summary row per non-empty cluster."""
-    spark = vecs.sparkSession
+def fit_clusters(vecs: DataFrame, per_stratum: int = PER_LANGUAGE, max_rounds: int = MAX_ROUNDS,
+                 eta: float = ETA):
+    """Integer k-means from the stratified seeds: (weighted distinct vectors, result)."""
     seeds = strata_sample(vecs, per_stratum).orderBy("lang_index", "rank").select("x", "best_score").collect()
     seeds = [(int(r["x"]), int(r["best_score"])) for r in seeds]
     # Equal vectors collapse into one weighted point, which shrinks every round.
     weighted, _ = materialize(vecs.groupBy("x", "best_score").agg(F.count(F.lit(1)).alias("w")),
-                              work_per_row=len(seeds))
+                              work_per_row=max(1, len(seeds)))
     result = lloyd(weighted, ["x", "best_score"], seeds, weight="w", integer=True,
                    max_rounds=max_rounds, eta=eta, stop="sum")
+    return weighted, result
+
+
+def cluster_members(vecs: DataFrame, per_stratum: int = PER_LANGUAGE, max_rounds: int = MAX_ROUNDS,
+                    eta: float = ETA) -> DataFrame:
+    """Every vector with the number of the cluster it belongs to after the fit."""
+    _, result = fit_clusters(vecs, per_stratum, max_rounds, eta)
+    if not result.centres:
+        return vecs.withColumn("centre", F.lit(None).cast("int"))
+    return with_nearest(vecs, ["x", "best_score"], result.centres).select(
+        "question_id", "lang_index", "x", "best_score", F.col("_near.i").cast("int").alias("centre"))
+
+
+def cluster_report(vecs: DataFrame, languages=LANGUAGES, per_stratum: int = PER_LANGUAGE,
+                   max_rounds: int = MAX_ROUNDS, eta: float = ETA) -> DataFrame:
+    """Integer k-means over the vectors, then one summary row per non-empty cluster."""
+    spark = vecs.sparkSession
+    weighted, result = fit_clusters(vecs, per_stratum, max_rounds, eta)
     if not result.centres:
         return spark.createDataFrame([], "lang string, percent double, size int, median_score int")
     labelled = with_nearest(weighted, ["x", "best_score"], result.centres).select(
@@ -182,6 +199,10 @@ def qa_clustering(spark: SparkSession, base: str) -> DataFrame:
     return cluster_report(vectors(read_table(spark, base, "postings")))
 
 
+def qa_cluster_members(spark: SparkSession, base: str) -> DataFrame:
+    return cluster_members(vectors(read_table(spark, base, "postings")))
+
+
 def unanswered_questions(spark: SparkSession, base: str) -> DataFrame:
     p = read_table(spark, base, "postings")
     answered = answers(p).select(F.col("parent_id").alias("question_id"))

@@ -204,3 +204,11 @@ def test_rows_at_ranks_exact(spark, buckets):
     got = {r["pos"]: r["id"] for r in rows_at_ranks(df, "id", ranks, buckets=buckets).collect()}
     ordered = sorted(ids)
     assert got == {r: ordered[r] for r in ranks if r < len(ordered)}
+
+
+def test_cluster_members_agree_with_report(spark, small_dir):
+    members = qa.qa_cluster_members(spark, small_dir)
+    sizes = sorted(r["n"] for r in members.groupBy("centre").agg(F.count("*").alias("n")).collect())
+    report = sorted(r["size"] for r in qa.qa_clustering(spark, small_dir).collect())
+    assert sizes == report
+    assert members.count() == qa.qa_vectors(spark, small_dir).count()
