@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 ROWS_PER_PARTITION = 1_000_000
 
@@ -25,8 +26,9 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
     shuffle; a table too costly for its partitions is spread by one round-robin
     shuffle.
     """
-    saved = df.checkpoint(eager=True)
-    n = saved.count()
+    counted = Observation()
+    saved = df.observe(counted, F.count(F.lit(1)).alias("rows")).checkpoint(eager=True)
+    n = int(counted.get["rows"])
     parts = max(1, math.ceil(n * work_per_row / rows_per_partition))
     have = saved.rdd.getNumPartitions()
     if parts < have:
