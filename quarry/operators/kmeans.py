@@ -24,13 +24,6 @@ class KMeansResult:
     rounds: int
 
 
-def centre_row(spark, centres: list[tuple]) -> DataFrame:
-    """The centres as one row of columns c<i>_<j> (k * dims doubles)."""
-    dims = len(centres[0])
-    schema = ", ".join(f"c{i}_{j} double" for i in range(len(centres)) for j in range(dims))
-    return spark.createDataFrame([tuple(float(v) for c in centres for v in c)], schema)
-
-
 def with_nearest(points: DataFrame, coords: list[str], centres: list[tuple], out: str = "_near") -> DataFrame:
     """Add struct(d, i): squared distance to and index of the nearest centre (lowest index on ties).
 

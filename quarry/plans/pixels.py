@@ -127,83 +127,6 @@ def _widen(centres: DataFrame, k: int) -> DataFrame:
     return wide.selectExpr("image_id", *[f"`{i}_{a}` AS c{i}_{a}" for i in range(k) for a in "xyz"])
 
 
-def quantize(pixels: DataFrame, k: int = COLOURS, rounds: int = QUANT_ROUNDS, eta: float = QUANT_ETA) -> DataFrame:
-    """Repaint every pixel with the colour of its cluster (alpha 255).
-
-    Points are colours scaled by 1/256, weighted by their pixel count; seeds
-    come from :func:`density_seed_table`. Each image's centres travel as one
-    row of 3k columns joined to its colours, so the nearest-centre search is
-    code-generated arithmetic, and a round is one join and one aggregation per
-    image (combined map-side). Rounds stop when every image's centres move by
-    at most ``eta`` (squared) or after ``rounds`` rounds.
-    """
-    coords = column_coords(["px", "py", "pz"])
-    colours, _ = materialize(
-        pixels.groupBy("image_id", "r", "g", "b").agg(F.count(F.lit(1)).alias("w"))
-        .select("image_id", "w", (F.col("r") / 256.0).alias("px"), (F.col("g") / 256.0).alias("py"),
-                (F.col("b") / 256.0).alias("pz")), work_per_row=k)
-    seeds = (density_seed_table(pixels, k)
-             .select("image_id", F.col("seed_no").alias("i"), (F.col("r") / 256.0).alias("cx"),
-                     (F.col("g") / 256.0).alias("cy"), (F.col("b") / 256.0).alias("cz")))
-    centres = _widen(seeds, k).checkpoint(eager=True)
-    for _ in range(rounds):
-        labelled = add_nearest(colours.join(centres, "image_id"), coords, _centre_cols(k))
-        means = (labelled.groupBy("image_id", F.col("_near.i").alias("i"))
-                 .agg(F.expr("sum(px * w) / sum(w)").alias("cx"), F.expr("sum(py * w) / sum(w)").alias("cy"),
-                      F.expr("sum(pz * w) / sum(w)").alias("cz")))
-        moved = (centres.join(_widen(means, k).toDF("image_id", *[f"m{i}_{a}" for i in range(k) for a in "xyz"]),
-                              "image_id", "left")
-                 .selectExpr("image_id",
-                             *[f"coalesce(m{i}_{a}, c{i}_{a}) AS c{i}_{a}" for i in range(k) for a in "xyz"],
-                             "greatest(" + ", ".join(
-                                 " + ".join(f"coalesce((m{i}_{a} - c{i}_{a}) * (m{i}_{a} - c{i}_{a}), 0)"
-                                            for a in "xyz") for i in range(k)) + ") AS shift")
-                 .checkpoint(eager=True))
-        centres = moved.drop("shift")
-        if moved.where(F.col("shift") > eta).limit(1).count() == 0:
-            break
-    px = pixels.select("image_id", "x", "y", "r", "g", "b")
-    n = px.groupBy("image_id").agg(F.count(F.lit(1)).alias("n"))
-    member = (px.withColumn("cr", F.explode(_cell_members("r")))
-              .withColumn("cg", F.explode(_cell_members("g")))
-              .withColumn("cb", F.explode(_cell_members("b")))
-              .withColumn("cell", (F.col("cr") * CELLS + F.col("cg")) * CELLS + F.col("cb")))
-    w = Window.partitionBy("image_id", "cell").orderBy("x", "y")
-    member = member.withColumn("i", F.row_number().over(w) - 1)
-    m = member.groupBy("image_id", "cell").agg(F.count(F.lit(1)).alias("m"))
-    cells = (m.join(n, "image_id")
-             .withColumn("c", F.floor(F.lit(3 * k) * F.col("m") / F.col("n")).cast("long"))
-             .where(F.col("c") >= 1)
-             .withColumn("stride", F.floor(F.col("m") / F.col("c")).cast("long")))
-    before = Window.partitionBy("image_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = (cells.withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)))
-             .withColumn("s", F.sum("c").over(Window.partitionBy("image_id"))))
-    picked = (member.join(cells.select("image_id", "cell", "c", "stride", "offset", "s"), ["image_id", "cell"])
-              .where((F.col("i") % F.col("stride") == 0) & (F.col("i") / F.col("stride") < F.col("c")))
-              .withColumn("slot", F.col("offset") + F.col("i") / F.col("stride")))
-    seeds = (cells.select("image_id", "s").distinct()
-             .select("image_id", "s", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("seed_no"))
-             .withColumn("slot", F.floor(F.col("seed_no") * F.col("s") / F.lit(k)).cast("long")))
-    return (seeds.join(picked.select("image_id", F.col("slot").cast("long").alias("slot"), "r", "g", "b"),
-                       ["image_id", "slot"])
-            .select("image_id", F.col("seed_no").cast("int").alias("seed_no"), "r", "g", "b"))
-
-
-def density_seeds(spark: SparkSession, base: str, k: int = COLOURS) -> DataFrame:
-    return density_seed_table(_pixels(spark, base), k)
-
-
-def _centre_cols(k: int) -> list[list[str]]:
-    return [[f"`c{i}_{a}`" for a in "xyz"] for i in range(k)]
-
-
-def _widen(centres: DataFrame, k: int) -> DataFrame:
-    """One row per image with the centre coordinates as columns c<i>_x, c<i>_y, c<i>_z."""
-    wide = centres.groupBy("image_id").pivot("i", list(range(k))).agg(
-        F.first("cx").alias("x"), F.first("cy").alias("y"), F.first("cz").alias("z"))
-    return wide.selectExpr("image_id", *[f"`{i}_{a}` AS c{i}_{a}" for i in range(k) for a in "xyz"])
-
-
 def quantize(pixels: DataFrame, k: int = COLOURS, rounds: int = QUANT_ROUNDS, eta: float = QUANT_ETA) -> DataFrame:
     """Repaint every pixel with the colour of its cluster (alpha 255).
 

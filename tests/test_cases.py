@@ -261,3 +261,9 @@ def test_walk_matches_step_by_step():
             aft.append(b)
         got_acc, got_aft, got_final = walk(codes, amounts, start)
         assert list(got_acc) == acc and list(got_aft) == aft and got_final == b
+
+
+def test_array_squared_distance(spark):
+    from quarry.functions.vectors import array_squared_distance
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 0.0]), ([], [2.0])], "a array<double>, b array<double>")
+    assert [r[0] for r in df.select(array_squared_distance(F.col("a"), F.col("b"))).collect()] == [4.0, 0.0]
