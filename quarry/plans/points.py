@@ -89,9 +89,15 @@ def update_centroids(spark: SparkSession, base: str) -> DataFrame:
     return kmeans.update_centroids(_valid(spark, base), COORDS, lattice())
 
 
+def uniform_sample(points: DataFrame, k: int, seed: int = SEED) -> DataFrame:
+    """Exactly min(k, n) distinct rows without replacement: the k smallest hashes
+    of (seed, id). The choice depends only on the seed and the ids, never on
+    partitioning, and each task sends at most k rows to the final selection."""
+    return top_k(points, [F.xxhash64(F.lit(seed), F.col("id")), F.col("id")], k)
+
+
 def sample_uniform(spark: SparkSession, base: str, k: int = 45, seed: int = SEED) -> DataFrame:
-    points = read_table(spark, base, "points")
-    return top_k(points, [F.xxhash64(F.lit(seed), F.col("id")), F.col("id")], k).select("id", "features")
+    return uniform_sample(read_table(spark, base, "points"), k, seed).select("id", "features")
 
 
 def sample_with_replacement(spark: SparkSession, base: str, k: int = K, seed: int = SEED) -> DataFrame:

@@ -212,3 +212,14 @@ def test_cluster_members_agree_with_report(spark, small_dir):
     report = sorted(r["size"] for r in qa.qa_clustering(spark, small_dir).collect())
     assert sizes == report
     assert members.count() == qa.qa_vectors(spark, small_dir).count()
+
+
+def test_uniform_sample_ignores_partitioning(spark, small_dir):
+    pts = spark.read.parquet(os.path.join(small_dir, "points.parquet"))
+    picks = [sorted(r["id"] for r in points.uniform_sample(pts.repartition(n), 45).collect()) for n in (1, 3, 11)]
+    assert picks[0] == picks[1] == picks[2] and len(set(picks[0])) == 45
+    other_seed = sorted(r["id"] for r in points.uniform_sample(pts, 45, seed=7).collect())
+    assert other_seed != picks[0]
+    gen_a = points.generate_points(spark, small_dir).orderBy("id").collect()
+    gen_b = points.generate_points(spark, small_dir).orderBy("id").collect()
+    assert gen_a == gen_b
