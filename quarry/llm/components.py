@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored
@@ -24,21 +24,23 @@ def _point_to_least(edges: DataFrame, larger_only: bool) -> DataFrame:
     return moved.where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one edge and none ends at a node that has one itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("own"), F.lit(0).alias("met")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("own").alias("own"), F.max("met").alias("met")).where("own + met > 1").where("own > 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node it is linked with, directly or not.
 
     ``links`` has the two integer columns ``a`` and ``b``; the order within a link, repeats,
     nulls and links of a node with itself do not matter. Nodes that are the least of
     their component are left out. Every pass points nodes to smaller neighbours and is
-    written out; the passes, whose number grows with the logarithm of the longest
-    chain, end when nothing changes.
+    written out; their number grows with the logarithm of the longest chain.
     """
-    edges = (links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = None
+    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     while True:
-        seen = Observation()
-        after = _point_to_least(_point_to_least(edges, True), False)
-        edges = stored(after.observe(seen, F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hash")), "links")
-        if (now := (seen.get["n"], seen.get["hash"])) == before:
+        edges = stored(_point_to_least(_point_to_least(edges, True), False), "links")
+        if _settled(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now

@@ -9,12 +9,12 @@ linked if aligning the two shingle sequences matches at least :data:`SIMILARITY`
 their shingles. At a similarity of 0.8 a pair shares no sketch in about 1 of 1,000 cases.
 
 Texts with the same sketch form a bucket, which may be very large, so its pairs are not
-all compared. In each round the least text of a bucket leads: it is compared with the
-members that are not yet in its class, and leaves. A bucket is settled when one class
-remains, or when :data:`MISSES` leaders in a row were linked to no other class: its texts
+all compared. In each round up to :data:`LEADERS` texts of a bucket lead: they are compared
+with the members that are not yet in their class, and leave. A bucket is settled when one
+class remains or when a round has moved none of its members to another class: its texts
 then share a passage and little else. Similar texts meet in several buckets with
-different leaders, and all links together form the classes, so a link that one leader
-misses is found by way of others.
+different leaders, and all links together form the classes, so a link that is missed in
+one bucket is found by way of others.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 SKETCHES, PICKS = 24, 6
 #: Texts of so few shingles also get sketches of two picks, as six may be all they have.
 SHORT, SHORT_PICKS = 12, 2
-MISSES = 2
+LEADERS = 4
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -142,46 +142,43 @@ def alike(left: Column, right: Column) -> Column:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """Add ``leader``, the least id of a bucket, and ``led``, its class, where several classes remain."""
-    buckets = (members.groupBy("key").agg(F.min(F.struct("id", "class")).alias("first"),
-                                          F.min("class").alias("low"), F.max("class").alias("high"))
-               .where("low < high").select("key", F.col("first.id").alias("leader"), F.col("first.class").alias("led")))
-    return members.select("key", "id", "class", "misses").join(buckets, "key")
+    """Add ``leaders``, with their classes, to the members of buckets that are not settled.
+
+    A bucket's ids are dealt into as many hands as there are leaders; the least of each leads."""
+    hand = F.pmod(F.xxhash64("id"), F.lit(LEADERS))
+    least = [F.min(F.when(hand == k, F.struct("id", "class"))) for k in range(LEADERS)]
+    open_buckets = (members.groupBy("key").agg(F.array_compact(F.array(*least)).alias("leaders"), F.min("class").alias("low"),
+                                               F.max("class").alias("high"), F.max("moved").alias("moved"))
+                    .where("moved and low < high").select("key", "leaders"))
+    return members.select("key", "id", "class").join(open_buckets, "key")
 
 
 def _linked_classes(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """Classes ``a`` and ``b`` of which a leader and another member of its bucket are alike."""
-    pairs = members.where("class != led").select("id", "leader", F.col("class").alias("a"), F.col("led").alias("b")).distinct()
-    leaders = shingles.select(F.col("id").alias("leader"), F.col("shingles").alias("leading"))
-    return pairs.join(shingles, "id").join(leaders, "leader").where(alike(F.col("shingles"), F.col("leading"))).select("a", "b")
-
-
-def _next_round(members: DataFrame, joined: DataFrame) -> DataFrame:
-    """The members other than leaders, in their new classes, of buckets that are not settled."""
-    new_class, new_led = F.coalesce("new", "class"), F.coalesce("new_led", "led")
-    renamed = (members.join(joined.toDF("class", "new"), "class", "left").join(joined.toDF("led", "new_led"), "led", "left")
-               .select("key", "id", "leader", "misses", new_class.alias("class"),
-                       ((F.col("class") != F.col("led")) & (new_class == new_led)).alias("linked")))
-    going_on = (renamed.groupBy("key").agg(F.when(F.max("linked"), 0).otherwise(F.max("misses") + 1).alias("misses"))
-                .where(F.col("misses") < MISSES))
-    return renamed.where("id != leader").drop("misses").join(going_on, "key").select("key", "id", "class", "misses")
+    apart = F.filter("leaders", lambda leader: leader["class"] != F.col("class"))
+    pairs = (members.select("id", "class", F.explode(apart).alias("leader"))
+             .select(F.greatest("id", "leader.id").alias("id"), F.least("id", "leader.id").alias("other"),
+                     F.greatest("class", "leader.class").alias("a"), F.least("class", "leader.class").alias("b")).distinct())
+    others = shingles.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
+    return (pairs.join(shingles, "id").join(others, "other")
+            .where(alike(F.col("shingles"), F.col("other_shingles"))).select("a", "b"))
 
 
 def _settle(members: DataFrame, shingles: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all texts in ``members`` that belong to another's class."""
-    members = members.withColumn("misses", F.lit(0))
-    classes = joined = members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+    members = members.withColumn("moved", F.lit(True))
+    classes = members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     while True:
         members = stored(_with_leaders(members), "buckets")
-        if members.isEmpty():
-            return classes
         links = stored(_linked_classes(members, shingles), "links")
-        joined = joined.limit(0)
-        if not links.isEmpty():
-            joined = connected_components(links)
-            moved = classes.join(joined.toDF("component", "least"), "component", "left")
-            classes = stored(joined.union(moved.select("node", F.coalesce("least", "component"))), "classes")
-        members = _next_round(members, joined)
+        if links.isEmpty():
+            return classes
+        joined = connected_components(links)
+        renamed = classes.join(joined.toDF("component", "least"), "component", "left")
+        classes = stored(joined.union(renamed.select("node", F.coalesce("least", "component"))), "classes")
+        leads = F.exists("leaders", lambda leader: leader.id == F.col("id"))
+        members = (members.withColumn("leads", leads).join(joined, F.col("class") == F.col("node"), "left").where("not leads")
+                   .select("key", "id", F.coalesce("component", "class").alias("class"), F.col("node").isNotNull().alias("moved")))
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
