@@ -22,8 +22,9 @@ from quarry.worker import ship_module
 
 WINDOW = 256
 EMBEDDED, WIDTHS, FILTERS = 4, (2, 3, 4), 12
-#: The sample for training: windows per language, and the most frequent languages that are learned.
-WINDOWS_PER_LANGUAGE, MAX_LANGUAGES = 1_500, 100
+#: The sample for training: windows per language (up to 1,000, each task sends no more than that), and
+#: the most frequent languages that are learned.
+WINDOWS_PER_LANGUAGE, MAX_LANGUAGES = 1_000, 100
 #: Windows that are evaluated at once; keeps the working arrays in the processor's cache.
 STEP = 32
 UNKNOWN = "und"
