@@ -98,10 +98,11 @@ def token_count(ids: Column) -> Column:
 
 def token_array(ids: Column) -> Column:
     """Packed ids as an array of integers."""
-    word = lambda i: F.conv(F.hex(F.reverse(F.substring(ids, i * 4 + 1, 4))), 16, 10).cast("int")
+    byte = lambda at: F.hex(F.substring(ids, at, 1))
+    number = lambda i: F.conv(F.concat(*[byte(i * 4 + at) for at in (4, 3, 2, 1)]), 16, 10).cast("int")
     numbers = F.sequence(F.lit(0), F.greatest(token_count(ids).cast("int") - 1, F.lit(0)))
     return F.when(ids.isNull(), None).when(F.octet_length(ids) == 0, F.array().cast("array<int>")).otherwise(
-        F.transform(numbers, word))
+        F.transform(numbers, number))
 
 
 def encode_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:

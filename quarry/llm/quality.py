@@ -75,7 +75,7 @@ def measures(text: Column) -> Column:
     def measured(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([measure(text) for text in texts], columns=list(MEASURES), dtype="int64")
 
-    return measured(text)
+    return measured.asNondeterministic()(text)  # so that filters on the measures don't run it again
 
 
 def base_failed(m) -> Column:
@@ -129,9 +129,11 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, er
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to rows with ``lang`` and the measures ``m``."""
+    """Add ``base_failed`` and ``kept`` to rows with ``lang`` and the measures ``m``.
+
+    ``cutoffs`` is broadcast: it has a row only for each language with hundreds of labels."""
     m = lambda name: F.col(f"m.{name}")
-    chosen = cutoffs.select(F.struct("*").alias("_cut"))
+    chosen = F.broadcast(cutoffs.select(F.struct("*").alias("_cut")))
     over = [F.coalesce(value(m) > F.col(f"_cut.{rule}"), F.lit(False)) for rule, (value, _) in RULES.items()]
     failed = F.lit(False)
     for rejected in over:
