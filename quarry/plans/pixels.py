@@ -25,7 +25,7 @@ RADIUS = 3
 COLOURS = 32
 CELLS = 8           # cells per channel in the density grid
 CELL_STEP = 32      # cell width in channel units
-QUANT_ROUNDS = 5
+QUANT_ROUNDS = 100  # images settle well before; bounds a run whose centres keep moving
 QUANT_ETA = 0.001
 
 
@@ -101,9 +101,13 @@ def density_seed_table(pixels: DataFrame, k: int = COLOURS) -> DataFrame:
     before = Window.partitionBy("image_id").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     cells = (cells.withColumn("offset", F.coalesce(F.sum("c").over(before), F.lit(0)))
              .withColumn("s", F.sum("c").over(Window.partitionBy("image_id"))))
+    # An image of fewer than 3k pixels can ask for more colours than a cell has: its first pixel then fills all places.
+    step = F.greatest("stride", F.lit(1))
+    place = F.col("offset") + F.floor(F.col("i") / step)
+    places = F.when(F.col("stride") == 0, F.sequence(F.col("offset"), F.col("offset") + F.col("c") - 1)).otherwise(F.array(place))
     picked = (member.join(cells.select("image_id", "cell", "c", "stride", "offset", "s"), ["image_id", "cell"])
-              .where((F.col("i") % F.col("stride") == 0) & (F.col("i") / F.col("stride") < F.col("c")))
-              .withColumn("slot", F.col("offset") + F.col("i") / F.col("stride")))
+              .where((F.col("i") % step == 0) & (F.col("i") < F.greatest(F.col("c") * F.col("stride"), F.lit(1))))
+              .withColumn("slot", F.explode(places)))
     seeds = (cells.select("image_id", "s").distinct()
              .select("image_id", "s", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("seed_no"))
              .withColumn("slot", F.floor(F.col("seed_no") * F.col("s") / F.lit(k)).cast("long")))

@@ -44,10 +44,13 @@ def split_posts(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_posts_source(spark: SparkSession, path: str) -> DataFrame:
-    """Raw posts from parquet, or from JSON (one object per line, or arrays with multiLine)."""
+    """Raw posts from parquet, or from JSON: ``.jsonl`` holds one object per line, ``.json``
+    either that or one array per file, told apart by the first character of the data."""
     schema = SCHEMAS["posts"]
-    if path.lower().endswith(".json"):
-        return spark.read.schema(schema).option("multiLine", True).json(path)
+    if path.lower().endswith((".json", ".jsonl")):
+        first = spark.read.text(path).where("trim(value) != ''").first()
+        array = first is not None and first[0].lstrip().startswith("[")
+        return spark.read.schema(schema).option("multiLine", array).json(path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -226,7 +229,8 @@ def main(argv: list[str]) -> int:
     spark = build_session(app_name="trending-posts")
     good, _ = split_posts(read_posts_source(spark, argv[0]))
     all_sets = union_by_user(keyed_posts(good))
-    ranked(all_sets.where(mentions_any(F.col("text"), KEYWORDS))).orderBy("rank").show(50, truncate=60)
+    for post in ranked(all_sets.where(mentions_any(F.col("text"), KEYWORDS))).orderBy("rank").toLocalIterator():
+        print(*post, sep="\t")
     return 0
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _byte(hex_data: Column, offset: Column) -> Column:
-    return F.conv(F.substring(hex_data, offset * 2 + 1, 2), 16, 10).cast("int")
+def _byte(data: Column, offset: Column) -> Column:
+    return F.conv(F.hex(F.substring(data, offset + 1, 1)), 16, 10).cast("int")
 
 
 def read_pixels(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,17 +22,17 @@ def read_pixels(spark: SparkSession, folder: str) -> DataFrame:
     img = images.select(
         F.col("image.origin").alias("origin"), F.col("image.width").alias("width"),
         F.col("image.height").alias("height"), F.col("image.nChannels").alias("nc"),
-        F.hex(F.col("image.data")).alias("hex"))
+        F.col("image.data").alias("data"))
     image_id = F.coalesce(F.expr("try_cast(nullif(regexp_extract(origin, '([0-9]+)\\\\.[^./]+$', 1), '') AS BIGINT)"),
                           F.xxhash64(F.col("origin")))
-    px = img.select(image_id.alias("image_id"), "width", "height", "nc", "hex",
+    px = img.select(image_id.alias("image_id"), "width", "height", "nc", "data",
                     F.explode(F.sequence(F.lit(0), F.col("width") * F.col("height") - 1)).alias("idx"))
     base = F.col("idx") * F.col("nc")
     gray = F.col("nc") == 1
-    b = _byte(F.col("hex"), base)
-    g = F.when(gray, b).otherwise(_byte(F.col("hex"), base + 1))
-    r = F.when(gray, b).otherwise(_byte(F.col("hex"), base + 2))
-    a = F.when(F.col("nc") == 4, _byte(F.col("hex"), base + 3)).otherwise(F.lit(255))
+    b = _byte(F.col("data"), base)
+    g = F.when(gray, b).otherwise(_byte(F.col("data"), base + 1))
+    r = F.when(gray, b).otherwise(_byte(F.col("data"), base + 2))
+    a = F.when(F.col("nc") == 4, _byte(F.col("data"), base + 3)).otherwise(F.lit(255))
     return px.select("image_id", "width", "height", (F.col("idx") % F.col("width")).cast("int").alias("x"),
                      (F.col("idx") / F.col("width")).cast("int").alias("y"), r.alias("r"), g.alias("g"),
                      b.alias("b"), a.alias("a"))

@@ -1,148 +1,72 @@
 """Account balances and group totals kept current over a ledger stream.
 
-Entries are keyed by account and walked in entry order by
-``applyInPandasWithState``; the state of an account is its balance, the last
-entry id applied and its accepted/refused counts. An entry whose id is not
-above the last one applied is a redelivered copy and is skipped, so copies
-arriving in later batches never apply twice. Entries are assumed to arrive in
-entry-id order per account apart from such copies, as a ledger in arrival
-order does.
-
-Each micro-batch upserts the rows it changed into an output table kept as an
-append-only log of batch folders (``batch_id=<n>``); a replayed batch
-overwrites its own folder, and the current table is the newest row per key.
-
-Group totals key the state by consolidation group instead: the static
-accounts table is joined to the stream, each group's state holds the balances
-of its accounts, and the total follows every accepted entry.
+A refused withdrawal changes what later ones may take, so an entry that arrives
+late can change every later balance of its account. Each micro-batch therefore
+adds its entries to a log under the output folder and walks the accounts it
+touches again, from the log and in entry order. Copies of an entry count once,
+in whichever batch they arrive, and no entry is lost.
+
+Both the log (``entries``) and the balances (``balances``) have a folder per batch;
+a replayed batch overwrites its own. The current balance of an account is its row
+of the newest batch, and a group's total is the sum over its accounts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from quarry.operators.ledger import entry_code, walk
+from quarry.operators.ledger import balances
 from quarry.plans.ledger import LEDGER_BALANCES_SQL as _WALK
 from quarry.session import scratch_path
 from quarry.sources.tables import SCHEMAS, read_table, stream_path
 from quarry.streaming.common import latest_per_key, run_available
-from quarry.worker import ship_module
-
-ship_module(__name__)
-
-BALANCE_OUT = "account long, balance long, last_entry_id long, accepted long, refused long"
-BALANCE_STATE = "balance long, last_entry_id long, accepted long, refused long"
-GROUP_OUT = "group_id long, accounts long, total long"
-GROUP_STATE = "members array<long>, balances array<long>, last_ids array<long>, total long"
-
-
-def _fresh(pdfs: Iterator[pd.DataFrame], last_id: int | None) -> pd.DataFrame:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    batch = batch.drop_duplicates("entry_id").sort_values("entry_id", kind="stable")
-    if last_id is not None:
-        batch = batch[batch["entry_id"] > last_id]
-    return batch
-
-
-def _account_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    balance, last_id, accepted, refused = state.get if state.exists else (0, None, 0, 0)
-    batch = _fresh(pdfs, last_id)
-    if len(batch):
-        acc, _, balance = walk(batch["code"].to_numpy(), batch["amt"].to_numpy(), balance)
-        accepted += int(acc.sum())
-        refused += int(len(acc) - acc.sum())
-        last_id = int(batch["entry_id"].iloc[-1])
-        state.update((int(balance), last_id, int(accepted), int(refused)))
-    yield pd.DataFrame({"account": [int(key[0])], "balance": [int(balance)],
-                        "last_entry_id": [last_id], "accepted": [int(accepted)], "refused": [int(refused)]})
-
-
-def _group_step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        members, bals, lasts, total = state.get
-        book = {int(a): [int(b), int(l)] for a, b, l in zip(members, bals, lasts)}
-    else:
-        book, total = {}, 0
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    n_accounts = int(batch["group_accounts"].iloc[0]) if len(batch) else 0
-    batch = batch.drop_duplicates("entry_id").sort_values(["account", "entry_id"], kind="stable")
-    for account, rows in batch.groupby("account", sort=False):
-        bal, last = book.get(int(account), [0, -1])
-        rows = rows[rows["entry_id"] > last]
-        if not len(rows):
-            continue
-        _, _, new_bal = walk(rows["code"].to_numpy(), rows["amt"].to_numpy(), bal)
-        total += new_bal - bal
-        book[int(account)] = [int(new_bal), int(rows["entry_id"].iloc[-1])]
-    members = sorted(book)
-    state.update((members, [book[a][0] for a in members], [book[a][1] for a in members], int(total)))
-    yield pd.DataFrame({"group_id": [int(key[0])], "accounts": [n_accounts], "total": [int(total)]})
-
-
-def coded_entries(ledger: DataFrame) -> DataFrame:
-    return ledger.select("entry_id", "account", entry_code(F.col("kind"), F.col("amount")).alias("code"),
-                         F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))
-
-
-def _ledger_stream(spark: SparkSession, source: str, files_per_trigger: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["ledger"])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(stream_path(source))
+
+ENTRIES = "entry_id long, account long, kind string, amount long"
+BALANCES = "account long, balance long, last_entry_id long, accepted long, refused long"
+
+
+def account_balances(entries: DataFrame) -> DataFrame:
+    """Final balance, last entry and numbers of accepted and refused entries per account."""
+    count = lambda which: F.sum(which.cast("long"))
+    return balances(entries).groupBy("account").agg(
+        F.max_by("balance", "entry_id").alias("balance"), F.max("entry_id").alias("last_entry_id"),
+        count(F.col("accepted")).alias("accepted"), count(~F.col("accepted")).alias("refused"))
 
 
-def _upsert_log(output: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-    return write_batch
+def _apply_batches(output: str):
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{output}/entries/batch_id={batch_id}")
+        log = (batch.sparkSession.read.schema(f"{ENTRIES}, batch_id long").parquet(f"{output}/entries")
+               .where(F.col("batch_id") <= batch_id))
+        touched = log.where(F.col("batch_id") == batch_id).select("account").distinct()
+        current = account_balances(log.join(touched, "account", "left_semi"))
+        current.write.mode("overwrite").parquet(f"{output}/balances/batch_id={batch_id}")
+    return apply_batch
 
 
 def run_balances(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
                  files_per_trigger: int | None = None):
-    entries = coded_entries(_ledger_stream(spark, source, files_per_trigger))
-    current = entries.groupBy("account").applyInPandasWithState(
-        _account_step, BALANCE_OUT, BALANCE_STATE, "update", GroupStateTimeout.NoTimeout)
-    return run_available(current.writeStream.outputMode("update").foreachBatch(_upsert_log(output)),
-                         checkpoint, available_now)
+    """Keep the balances under ``output`` current with the ledger files in ``source``."""
+    reader = spark.readStream.schema(SCHEMAS["ledger"])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    entries = reader.parquet(stream_path(source)).select("entry_id", "account", "kind", "amount")
+    return run_available(entries.writeStream.foreachBatch(_apply_batches(output)), checkpoint, available_now)
 
 
 def read_balances(spark: SparkSession, output: str) -> DataFrame:
-    log = spark.read.schema(BALANCE_OUT + ", batch_id long").parquet(output)
+    """One row per account that has had an entry."""
+    log = spark.read.schema(f"{BALANCES}, batch_id long").parquet(f"{output}/balances")
     return latest_per_key(log, ["account"]).select("account", "balance", "last_entry_id", "accepted", "refused")
 
 
-def group_sizes(accounts: DataFrame) -> DataFrame:
-    return accounts.where(F.col("group_id").isNotNull()).groupBy("group_id") \
-        .agg(F.count(F.lit(1)).alias("group_accounts"))
-
-
-def run_consolidated(spark: SparkSession, source: str, accounts: DataFrame, output: str, checkpoint: str,
-                     available_now: bool = True, files_per_trigger: int | None = None):
-    members = accounts.where(F.col("group_id").isNotNull()).select("account", "group_id")
-    static = members.join(group_sizes(accounts), "group_id")
-    entries = coded_entries(_ledger_stream(spark, source, files_per_trigger)).join(static, "account")
-    totals = entries.groupBy("group_id").applyInPandasWithState(
-        _group_step, GROUP_OUT, GROUP_STATE, "update", GroupStateTimeout.NoTimeout)
-    return run_available(totals.writeStream.outputMode("update").foreachBatch(_upsert_log(output)),
-                         checkpoint, available_now)
-
-
-def read_consolidated(spark: SparkSession, output: str, accounts: DataFrame) -> DataFrame:
-    """Every group of the accounts table; a group without entries totals 0."""
-    try:
-        log = spark.read.schema(GROUP_OUT + ", batch_id long").parquet(output)
-        current = latest_per_key(log, ["group_id"]).select("group_id", "total")
-    except Exception:  # no batch has produced a row yet
-        current = spark.createDataFrame([], "group_id long, total long")
-    return (group_sizes(accounts).join(current, "group_id", "left")
-            .select("group_id", F.col("group_accounts").cast("long").alias("accounts"),
-                    F.coalesce(F.col("total"), F.lit(0)).cast("long").alias("total")))
+def group_totals(current: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every group of the accounts table with its number of accounts and total balance;
+    accounts without entries count 0."""
+    return (accounts.where("group_id is not null").select("account", "group_id")
+            .join(current.select("account", "balance"), "account", "left")
+            .groupBy("group_id").agg(F.count(F.lit(1)).alias("accounts"), F.coalesce(F.sum("balance"), F.lit(0)).alias("total")))
 
 
 def stream_balances(spark: SparkSession, base: str) -> DataFrame:
@@ -152,10 +76,7 @@ def stream_balances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_consolidated(spark: SparkSession, base: str) -> DataFrame:
-    out = scratch_path(spark, "consolidated")
-    accounts = read_table(spark, base, "accounts")
-    run_consolidated(spark, f"{base.rstrip('/')}/ledger.parquet", accounts, f"{out}/table", f"{out}/checkpoint")
-    return read_consolidated(spark, f"{out}/table", accounts)
+    return group_totals(stream_balances(spark, base), read_table(spark, base, "accounts"))
 
 
 # DuckDB statements over views named ledger and accounts.

@@ -14,9 +14,10 @@ from quarry.operators import kmeans
 from quarry.operators.blur import box_blur
 from quarry.operators.ledger import balances
 from quarry.operators.scans import run_numbers, running
-from quarry.plans import posts, qa, survey, text
+from quarry.plans import pixels, posts, qa, survey, text
 from quarry.plans.ledger import sparse_add
 from quarry.plans.profiles import close_pairs
+from quarry.sources.tables import SCHEMAS
 
 
 def one_col(df, col):
@@ -267,3 +268,20 @@ def test_array_squared_distance(spark):
     from quarry.functions.vectors import array_squared_distance
     df = spark.createDataFrame([([1.0, 2.0, 3.0], [1.0, 0.0]), ([], [2.0])], "a array<double>, b array<double>")
     assert [r[0] for r in df.select(array_squared_distance(F.col("a"), F.col("b"))).collect()] == [4.0, 0.0]
+
+
+def test_density_seeds_of_an_image_smaller_than_the_seed_count(spark):
+    rows = [(1, 8, 8, x, y, 4 * x, 200, 8 * y, 255) for x in range(8) for y in range(8)]
+    image = spark.createDataFrame(rows, SCHEMAS["pixels"])
+    seeds = pixels.density_seed_table(image, 32).collect()
+    assert len(seeds) == 32 and {(s.r, s.g, s.b) for s in seeds} <= {row[5:8] for row in rows}
+    painted = pixels.quantize(image).collect()
+    assert len(painted) == 64 and len({(p.r, p.g, p.b) for p in painted}) <= 32 and {p.a for p in painted} == {255}
+
+
+def test_json_posts_as_lines_and_as_an_array(spark, tmp_path):
+    one = '{"seq": 1, "user": "a", "text": "t", "retweets": 1.0}'
+    (tmp_path / "lines.json").write_text(f"{one}\n{one}\n{one}\n")
+    (tmp_path / "array.json").write_text(f"[{one},\n{one}]")
+    assert posts.read_posts_source(spark, str(tmp_path / "lines.json")).count() == 3
+    assert posts.read_posts_source(spark, str(tmp_path / "array.json")).count() == 2

@@ -61,15 +61,27 @@ def test_balances_restart(spark):
     assert_bags_equal(got.collect(), expected.select(*got.columns).collect())
 
 
+def test_late_entries_count_after_a_restart(spark):
+    folder = tempfile.mkdtemp(prefix="quarry-late-src-")
+    work = tempfile.mkdtemp(prefix="quarry-late-out-")
+    entry = lambda i, kind, amount: (i, 1, kind, amount, T0, None)
+    _write_files(spark, folder, [[entry(1, "deposit", 100), entry(3, "withdraw", 130)]], SCHEMAS["ledger"])
+    stream_bal.run_balances(spark, folder, f"{work}/table", f"{work}/ck")
+    assert [tuple(r) for r in stream_bal.read_balances(spark, f"{work}/table").collect()] == [(1, 100, 3, 1, 1)]
+    _write_files(spark, folder, [[entry(2, "deposit", 50), entry(1, "deposit", 100)]], SCHEMAS["ledger"], start=1)
+    stream_bal.run_balances(spark, folder, f"{work}/table", f"{work}/ck")
+    assert [tuple(r) for r in stream_bal.read_balances(spark, f"{work}/table").collect()] == [(1, 20, 3, 3, 0)]
+
+
 def test_consolidated_follows_balances(spark):
     folder = tempfile.mkdtemp(prefix="quarry-ledger-src-")
     work = tempfile.mkdtemp(prefix="quarry-group-out-")
     chunks = _ledger_chunks()
     _write_files(spark, folder, chunks, SCHEMAS["ledger"])
     accounts = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None), (9, 30)], "account long, group_id long")
-    stream_bal.run_consolidated(spark, folder, accounts, f"{work}/table", f"{work}/ck", files_per_trigger=1)
+    stream_bal.run_balances(spark, folder, f"{work}/table", f"{work}/ck", files_per_trigger=1)
     got = {r["group_id"]: (r["accounts"], r["total"])
-           for r in stream_bal.read_consolidated(spark, f"{work}/table", accounts).collect()}
+           for r in stream_bal.group_totals(stream_bal.read_balances(spark, f"{work}/table"), accounts).collect()}
     allrows = spark.createDataFrame([r for c in chunks for r in c], SCHEMAS["ledger"])
     final = {r["account"]: r["b"] for r in balances(allrows.select("entry_id", "account", "kind", "amount"))
              .groupBy("account").agg(F.max_by("balance", "entry_id").alias("b")).collect()}
