@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.sizing import input_partitions
 from quarry.worker import ship_module
 
 ship_module(__name__)
@@ -95,7 +96,7 @@ def balances(entries: DataFrame, num_partitions: int | None = None) -> DataFrame
     de-duplication costs no extra shuffle.
     """
     n = num_partitions or max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-                              entries.rdd.getNumPartitions())
+                              input_partitions(entries))
     prepared = (entries.select("entry_id", "account",
                                entry_code(F.col("kind"), F.col("amount")).alias("code"),
                                F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))

@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.sizing import input_partitions
+
 _PID = "_q_pid"
 _MID = "_q_mid"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    """Explicit count, else the larger of the shuffle setting and the input's
-    own partition count, so partitions stay about as large as the input splits."""
+    """Explicit count, else the larger of the shuffle setting and the number of
+    input splits, so partitions stay about as large as those."""
     if num_partitions:
         return num_partitions
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), input_partitions(df))
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",

@@ -36,3 +36,17 @@ def materialize(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION,
     elif parts > have:
         saved = saved.repartition(parts).checkpoint(eager=True)
     return saved, n
+
+
+def input_partitions(df: DataFrame) -> int:
+    """About how many read splits the inputs of ``df`` have, from the plan's size statistics.
+
+    Runs nothing, unlike counting the partitions of a plan with a shuffle. Inputs of
+    unknown size count as none.
+    """
+    conf = df.sparkSession.conf
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    split = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    unknown = int(conf.get("spark.sql.defaultSizeInBytes", str(2 ** 63 - 1)).rstrip("b"))
+    return math.ceil(sum(size for size in sizes if size < unknown) / split)

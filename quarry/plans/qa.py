@@ -114,6 +114,7 @@ def strata_sample(vecs: DataFrame, per_stratum: int = PER_LANGUAGE) -> DataFrame
 def fit_clusters(vecs: DataFrame, per_stratum: int = PER_LANGUAGE, max_rounds: int = MAX_ROUNDS,
                  eta: float = ETA):
     """Integer k-means from the stratified seeds: (weighted distinct vectors, result)."""
+    vecs, _ = materialize(vecs)  # read for the seeds and again for the points
     seeds = strata_sample(vecs, per_stratum).orderBy("lang_index", "rank").select("x", "best_score").collect()
     seeds = [(int(r["x"]), int(r["best_score"])) for r in seeds]
     # Equal vectors collapse into one weighted point, which shrinks every round.

@@ -4,7 +4,9 @@ a table into one task, and filters and column pruning reach the parquet scan."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators.sizing import input_partitions
 from quarry.plans import graph, ledger, pixels, points, posts, profiles, qa, records, survey, text
 
 PY_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
@@ -57,3 +59,11 @@ def test_filters_and_pruning_reach_the_scan(spark, small_dir):
     assert "memo" not in plan_of(ledger.ledger_running_total(spark, small_dir))
     top = plan_of(ledger.first_entries(spark, small_dir))
     assert "WindowGroupLimit" in top and "Partial" in top
+
+
+def test_ranking_a_shuffled_table_runs_nothing_to_choose_its_size(spark):
+    shuffled = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    spark.sparkContext.setJobGroup("sizes", "choosing a size")
+    assert input_partitions(shuffled) >= 1
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("sizes")
+    spark.sparkContext.setJobGroup("", "")
