@@ -6,30 +6,49 @@ state's shortest paths are ordered label by label; because all paths to one
 level have equal length, that order is (order of the parent's path, label),
 so each level carries a dense rank of its paths and the next level compares
 (parent rank, label, parent id). Ranks are computed with the distributed row
-numbering over the level's distinct keys. Every level is checkpointed, so the
-plan never grows with depth.
+numbering over the level's distinct keys. Every level is checkpointed, and a few at
+a time are appended to one table, so no plan grows with the depth.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import global_row_number
 from quarry.operators.sizing import materialize
+from quarry.session import scratch_path
+
+LEVEL = "node long, dist int, prev long, label string, prank long"
+#: Levels that are written together.
+BLOCK = 8
 
 
 @dataclass
 class Levels:
-    levels: list[DataFrame]   # level d: node, dist, prev, label, prank
+    """The levels 0 to ``depth`` of a search, stored as one table in blocks of :data:`BLOCK` levels."""
+
+    spark: SparkSession
+    folder: str
+    depth: int = 0
+
+    def level(self, dist: int) -> DataFrame:
+        block = self.spark.read.schema(LEVEL).parquet(self._path(dist))
+        return block.where(F.col("dist") == dist)
 
     def all(self) -> DataFrame:
-        out = self.levels[0]
-        for lv in self.levels[1:]:
-            out = out.unionByName(lv)
-        return out
+        return self.spark.read.schema(LEVEL).parquet(self.folder).drop("block")
+
+    def store(self, levels: list[DataFrame]) -> None:
+        """Write the levels of one block, the last of which is level ``depth``."""
+        together = reduce(DataFrame.union, levels)
+        together.write.parquet(self._path(self.depth))
+
+    def _path(self, dist: int) -> str:
+        return f"{self.folder}/block={dist // BLOCK}"
 
 
 # A level with at most this many states is ranked by one sorted window task;
@@ -48,11 +67,13 @@ def _dense_rank(level: DataFrame, size: int) -> DataFrame:
     return level.join(ranked, ["parent_rank", "label"])
 
 
-def bfs(edges: DataFrame, starts: DataFrame, max_depth: int = 5000, compact_every: int = 8) -> Levels:
+def bfs(edges: DataFrame, starts: DataFrame, max_depth: int | None = 5000, goal: int | None = None) -> Levels:
     """Levels of a breadth-first search from the ``starts`` states (column ``node``).
 
     ``edges`` has src, dst and label. Repeated edges count once and self-loops
-    are ignored (they never shorten a path). A new level has at most
+    are ignored (they never shorten a path). The search ends when no state is
+    new, after ``max_depth`` levels (None: no limit), or with the level that
+    holds the state ``goal``. A new level has at most
     (previous level size) * (largest out-degree) states; while that bound is
     at most ``SMALL_LEVEL`` the level is ranked in the same job that builds
     it, otherwise it is built first and ranked with the distributed row
@@ -60,13 +81,14 @@ def bfs(edges: DataFrame, starts: DataFrame, max_depth: int = 5000, compact_ever
     """
     e, _ = materialize(edges.select("src", "dst", "label").where(F.col("src") != F.col("dst")).distinct())
     max_degree = e.groupBy("src").count().agg(F.max("count")).first()[0] or 0
+    levels = Levels(edges.sparkSession, scratch_path(edges.sparkSession, "levels"))
     level, size = materialize(starts.select("node").distinct()
                               .select("node", F.lit(0).alias("dist"), F.lit(None).cast("long").alias("prev"),
                                       F.lit(None).cast("string").alias("label"), F.lit(1).cast("long").alias("prank")))
-    levels = [level]
-    visited = level.select("node")
-    seen = size
-    for depth in range(1, max_depth + 1):
+    unsaved, visited, seen = [level], level.select("node"), size
+    at_goal = lambda: goal is not None and not level.where(F.col("node") == goal).isEmpty()
+    while size and not at_goal() and (max_depth is None or levels.depth < max_depth):
+        depth = levels.depth + 1
         frontier = level.select(F.col("node").alias("src"), F.col("prank").alias("parent_rank"))
         if size <= BROADCAST_FRONTIER:
             frontier = F.broadcast(frontier)
@@ -82,22 +104,21 @@ def bfs(edges: DataFrame, starts: DataFrame, max_depth: int = 5000, compact_ever
                 .agg(F.min(F.struct("parent_rank", "label", "src")).alias("b"))
                 .select("node", F.col("b.parent_rank").alias("parent_rank"), F.col("b.label").alias("label"),
                         F.col("b.src").alias("prev")))
-        if small:
-            level, size = materialize(_dense_rank(best, 0).select(
-                "node", F.lit(depth).alias("dist"), "prev", "label", "prank"))
-        else:
-            best, size = materialize(best)
-            level = (_dense_rank(best, size)
-                     .select("node", F.lit(depth).alias("dist"), "prev", "label", "prank")
-                     .checkpoint(eager=True))
-        if size == 0:
+        bound = 0
+        if not small:
+            best, bound = materialize(best)
+        level, size = materialize(_dense_rank(best, bound).select("node", F.lit(depth).alias("dist"), "prev", "label", "prank"))
+        if not size:
             break
-        levels.append(level)
+        if depth % BLOCK == 0:
+            levels.store(unsaved)
+            unsaved, visited = [], levels.all().select("node")
+        levels.depth = depth
+        unsaved.append(level)
+        visited = visited.union(level.select("node"))
         seen += size
-        visited = visited.unionByName(level.select("node"))
-        if depth % compact_every == 0:
-            visited, _ = materialize(visited)
-    return Levels(levels)
+    levels.store(unsaved)
+    return levels
 
 
 WALK_BLOCK = 50
@@ -113,12 +134,12 @@ def path_to(levels: Levels, goal: int, depth: int) -> list[str]:
     labels: list[str] = []
     node, lv = goal, depth
     while lv > 0:
-        cur = (levels.levels[lv].where(F.col("node") == node)
+        cur = (levels.level(lv).where(F.col("node") == node)
                .select("prev", F.array(F.col("label")).alias("labels")))
         low = max(0, lv - WALK_BLOCK)
         for j in range(lv - 1, low, -1):
-            cur = (levels.levels[j].join(cur.select(F.col("prev").alias("node"), F.col("labels").alias("later")),
-                                         "node")
+            cur = (levels.level(j).join(cur.select(F.col("prev").alias("node"), F.col("labels").alias("later")),
+                                        "node")
                    .select("prev", F.concat(F.array(F.col("label")), F.col("later")).alias("labels")))
         row = cur.first()
         labels = list(row["labels"]) + labels

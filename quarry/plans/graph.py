@@ -11,6 +11,7 @@ from quarry.sources.tables import read_table
 
 START_LABEL = "Enter"
 MAX_DEPTH = 5000
+PATH = "goal long, dist int, path array<string>"
 
 
 def _edges(spark: SparkSession, base: str) -> DataFrame:
@@ -37,26 +38,39 @@ def sink_states(spark: SparkSession, base: str) -> DataFrame:
     return set_difference(targets, sources)
 
 
-def search(spark: SparkSession, base: str, max_depth: int = MAX_DEPTH):
-    e = _edges(spark, base)
-    starts = e.where(F.col("label") == START_LABEL).select(F.col("src").alias("node"))
-    return bfs(e, starts, max_depth)
+def start_states(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("label") == START_LABEL).select(F.col("src").alias("node"))
 
 
 def bfs_levels(spark: SparkSession, base: str) -> DataFrame:
-    levels = search(spark, base)
-    return levels.all().select("node", F.col("dist").cast("int").alias("dist"), "prev", "label")
+    e = _edges(spark, base)
+    return bfs(e, start_states(e), MAX_DEPTH).all().select("node", "dist", "prev", "label")
 
 
 def shortest_path(spark: SparkSession, base: str) -> DataFrame:
-    levels = search(spark, base)
-    last = levels.levels[-1]
-    goal_row = last.agg(F.min("node").alias("goal"), F.max("dist").alias("dist")).first()
-    if goal_row["goal"] is None:
-        return spark.createDataFrame([], "goal long, dist int, path array<string>")
-    goal = int(goal_row["goal"])
-    path = path_to(levels, goal, len(levels.levels) - 1)
-    return spark.createDataFrame([(goal, int(goal_row["dist"]), path)], "goal long, dist int, path array<string>")
+    e = _edges(spark, base)
+    levels = bfs(e, start_states(e), MAX_DEPTH)
+    goal = levels.level(levels.depth).agg(F.min("node")).first()[0]
+    rows = [] if goal is None else [(goal, levels.depth, path_to(levels, goal, levels.depth))]
+    return spark.createDataFrame(rows, PATH)
+
+
+def moves_to(edges: DataFrame, goal: int | None) -> DataFrame:
+    """The moves of the smallest shortest path from a start state to ``goal``; no row if it
+    can't be reached. The search ends at the first level that holds the goal."""
+    levels = None if goal is None else bfs(edges, start_states(edges), None, goal)
+    reached = levels and not levels.level(levels.depth).where(F.col("node") == goal).isEmpty()
+    rows = [(goal, levels.depth, path_to(levels, goal, levels.depth))] if reached else []
+    return edges.sparkSession.createDataFrame(rows, PATH)
+
+
+def path_to_goal(spark: SparkSession, base: str, goal: int | None = None) -> DataFrame:
+    """:func:`moves_to` the state ``goal``, by default the largest target that is no start state."""
+    e = _edges(spark, base)
+    if goal is None:
+        targets = e.select(F.col("dst").alias("node"))
+        goal = targets.join(start_states(e), "node", "left_anti").agg(F.max("node")).first()[0]
+    return moves_to(e, goal)
 
 
 # DuckDB statements over a view named edges.

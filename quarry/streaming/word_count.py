@@ -57,6 +57,28 @@ def run(spark: SparkSession, source: str, prefix: str, checkpoint: str, suffix:
     return run_available(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
+def run_live(spark: SparkSession, folder: str, prefix: str, checkpoint: str, suffix: str = SUFFIX, available_now: bool = False):
+    """Count the words of plain text files as they arrive in ``folder``.
+
+    A batch starts every 10 seconds (or once, over all present files, with
+    ``available_now``) and writes the counts of what arrived in it to a folder of its own.
+    """
+    lines = spark.readStream.text(folder)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tokens = batch.select(F.explode(split_on_space(F.col("value"))).alias("word"))
+        counts = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        counts.write.mode("overwrite").json(batch_folder(prefix, batch_id, suffix))
+
+    return run_available(lines.writeStream.trigger(processingTime=WINDOW).foreachBatch(write_batch), checkpoint, available_now)
+
+
+def read_live_result(spark: SparkSession, prefix: str, suffix: str = SUFFIX) -> DataFrame:
+    """Counts over all batches of :func:`run_live`."""
+    parts = spark.read.schema("word string, count long").json(f"{prefix}-*.{suffix}")
+    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def read_result(spark: SparkSession, prefix: str, suffix: str = SUFFIX) -> DataFrame:
     """Whole-table counts: the sum of every batch's counts per (window, word)."""
     parts = spark.read.schema("window_start timestamp, word string, count long").json(f"{prefix}-*.{suffix}")

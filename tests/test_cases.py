@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from quarry.functions.text import char_signature, code_points, multiset_remainder, split_on_space
 from quarry.operators import kmeans
 from quarry.operators.blur import box_blur
+from quarry.operators.graph import bfs
 from quarry.operators.ledger import balances
 from quarry.operators.scans import run_numbers, running
-from quarry.plans import pixels, posts, qa, survey, text
+from quarry.plans import compression, graph, pixels, posts, qa, survey, text
 from quarry.plans.ledger import sparse_add
 from quarry.plans.profiles import close_pairs
 from quarry.sources.tables import SCHEMAS
+from tests.conftest import make_df
 
 
 def one_col(df, col):
@@ -285,3 +287,32 @@ def test_json_posts_as_lines_and_as_an_array(spark, tmp_path):
     (tmp_path / "array.json").write_text(f"[{one},\n{one}]")
     assert posts.read_posts_source(spark, str(tmp_path / "lines.json")).count() == 3
     assert posts.read_posts_source(spark, str(tmp_path / "array.json")).count() == 2
+
+
+def test_search_follows_a_long_chain_and_stops_at_a_goal(spark):
+    chain = [(k, k + 1, "Right") for k in range(20)] + [(0, 0, "Enter"), (0, 1, "Down"), (7, 3, "Left")]
+    edges = make_df(spark, chain, "src long, dst long, label string")
+    levels = bfs(edges, graph.start_states(edges), None)
+    assert {r.node: r.dist for r in levels.all().collect()} == {k: k for k in range(21)} and levels.depth == 20
+    assert bfs(edges, graph.start_states(edges), None, goal=5).depth == 5
+    assert [tuple(r) for r in graph.moves_to(edges, 5).collect()] == [(5, 5, ["Down"] + ["Right"] * 4)]
+    assert graph.moves_to(edges, 99).count() == 0 and graph.moves_to(edges, None).count() == 0
+
+
+def test_large_levels_are_searched_alike(spark, monkeypatch):
+    edges = make_df(spark, [(a, b, "DRLU"[(a + b) % 4]) for a in range(30) for b in (2 * a + 1, 2 * a + 2, a // 2, a + 3)] + [(0, 1, "Enter")],
+                    "src long, dst long, label string")
+    small = {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().collect()}
+    monkeypatch.setattr("quarry.operators.graph.SMALL_LEVEL", 0)
+    monkeypatch.setattr("quarry.operators.graph.BROADCAST_FRONTIER", 0)
+    assert {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().collect()} == small
+
+
+def test_prefix_code_round_trip(spark):
+    lines = make_df(spark, [(1, "abracadabra ß𝒳"), (2, ""), (3, None), (4, " a\n\t")], "line_id long, value string")
+    codes = compression.learn_codes(lines)
+    assert compression.prefix_codes({"a": 1, "b": 1, "c": 2, "d": 2}) == {"a": "00", "b": "01", "c": "10", "d": "11"}
+    assert compression.prefix_codes({"x": 3}) == {"x": "0"} and compression.prefix_codes({}) == {}
+    coded = lines.select("line_id", "value", compression.encoded(F.col("value"), codes).alias("bits"))
+    rows = coded.select("line_id", "value", "bits", compression.decoded(F.col("bits"), codes).alias("back")).collect()
+    assert all(r.back == r.value and (r.bits is None) == (r.value is None) for r in rows)
