@@ -6,9 +6,12 @@ account is processed in entry order. Accounts are independent, so the table is
 hash-partitioned by account, externally sorted inside each partition, and
 walked by ``mapInPandas`` over Arrow batches with the current account's
 balance carried from one batch to the next. No account is ever held in memory
-whole; the sort spills to disk. The same transition function serves the
-streaming job, where it runs per account on each micro-batch with the
-balance kept as streaming state.
+whole; the sort spills to disk.
+
+Very large accounts are cut into chunks of entry ids first. Running sums over the chunks
+give a lower bound of the balance at each chunk's start; where it covers the chunk's
+deepest fall, nothing in the chunk is refused and the walk passes it in one step. Only
+the other chunks are walked entry by entry.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.sizing import input_partitions
@@ -25,6 +28,9 @@ from quarry.worker import ship_module
 
 ship_module(__name__)
 
+#: Accounts with more entries than this are split into chunks of so many entry ids.
+LARGE_ACCOUNT = CHUNK_IDS = 1_000_000
+
 # Entry codes computed in the JVM before the walk.
 REFUSE, DEPOSIT, WITHDRAW = 0, 1, 2
 
@@ -84,24 +90,54 @@ def _walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             acc, aft, balance = walk(codes[s:e], amounts[s:e], balance)
             accepted[s:e] = acc
             after[s:e] = aft
-        yield pd.DataFrame({"entry_id": pdf["entry_id"].to_numpy(), "account": accounts,
-                            "accepted": accepted, "balance": after})
+        yield pdf.drop(columns="code").assign(accepted=accepted, balance=after)
 
 
-def balances(entries: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def _walk_large(entries: DataFrame, width: int) -> DataFrame:
+    """Balances of accounts that are split into chunks of ``width`` entry ids.
+
+    A balance that drops to 0 instead of refusing a withdrawal is never above the true
+    one. It follows from running sums and minima alone, so it serves as the lower bound.
+    """
+    chunk = ["account", "chunk"]
+    flow = F.when(F.col("code") == DEPOSIT, F.col("amt")).when(F.col("code") == WITHDRAW, -F.col("amt")).otherwise(0)
+    so_far = Window.partitionBy(*chunk).orderBy("entry_id").rowsBetween(Window.unboundedPreceding, 0)
+    entries = (entries.withColumn("chunk", F.floor(F.col("entry_id") / width)).withColumn("flow", flow)
+               .withColumn("inner", F.sum("flow").over(so_far)))
+    earlier = Window.partitionBy("account").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (entries.groupBy(*chunk).agg(F.sum("flow").alias("net"), F.min("inner").alias("fall"))
+              .withColumn("start", F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+              .withColumn("lowest", F.coalesce(F.min(F.col("start") + F.col("fall")).over(earlier), F.lit(0)))
+              .withColumn("passed", F.col("start") - F.least("lowest", F.lit(0)) + F.col("fall") >= 0))
+    # A passed chunk takes part in the walk as one deposit of its net flow.
+    steps = (entries.join(chunks.where("not passed").select(*chunk), chunk)
+             .select("entry_id", *chunk, "code", "amt", F.lit(False).alias("passed"))
+             .union(chunks.where("passed").select((F.col("chunk") * width).alias("entry_id"), *chunk, F.lit(DEPOSIT), "net", "passed")))
+    walked = steps.repartition("account").sortWithinPartitions("account", "entry_id").mapInPandas(
+        _walk_partition, "entry_id long, account long, chunk long, amt long, passed boolean, accepted boolean, balance long")
+    starts = walked.where("passed").select(*chunk, (F.col("balance") - F.col("amt")).alias("start"))
+    return (walked.where("not passed").select("entry_id", "account", "accepted", "balance")
+            .union(entries.join(starts, chunk).select("entry_id", "account", F.col("code") != REFUSE, F.col("start") + F.col("inner"))))
+
+
+def balances(entries: DataFrame, num_partitions: int | None = None, large: int = LARGE_ACCOUNT,
+             width: int = CHUNK_IDS) -> DataFrame:
     """Balance after every entry: (entry_id, account, accepted, balance).
 
     ``entries`` has entry_id, account, kind and amount; copies of an entry
     (same entry_id) are removed inside the account partitioning, so the
-    de-duplication costs no extra shuffle.
+    de-duplication costs no extra shuffle. Accounts of more than ``large`` rows
+    are split into chunks of ``width`` entry ids.
     """
     n = num_partitions or max(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                               input_partitions(entries))
-    prepared = (entries.select("entry_id", "account",
-                               entry_code(F.col("kind"), F.col("amount")).alias("code"),
-                               F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))
-                .repartition(n, "account")
+    coded = entries.select("entry_id", "account", entry_code(F.col("kind"), F.col("amount")).alias("code"),
+                           F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))
+    # One row for at least ``large`` entries, so the table is small enough to broadcast.
+    split = F.broadcast(entries.groupBy("account").count().where(F.col("count") > large).select("account"))
+    prepared = (coded.join(split, "account", "left_anti").repartition(n, "account")
                 .dropDuplicates(["account", "entry_id"])
                 .sortWithinPartitions("account", "entry_id"))
-    return prepared.mapInPandas(_walk_partition,
-                                "entry_id long, account long, accepted boolean, balance long")
+    walked = prepared.select("entry_id", "account", "code", "amt").mapInPandas(
+        _walk_partition, "entry_id long, account long, amt long, accepted boolean, balance long").drop("amt")
+    return walked.union(_walk_large(coded.join(split, "account", "left_semi").distinct(), width))

@@ -38,6 +38,11 @@ def _entries(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return unique_entries(read_table(spark, base, "ledger").select("entry_id", *cols))
 
 
+def _id_width(spark: SparkSession, base: str) -> int:
+    """Chunk width for scans in entry order, from the plain table: copies change neither end of its ids."""
+    return chunk_width(read_table(spark, base, "ledger"), "entry_id")
+
+
 def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
     return balances(read_table(spark, base, "ledger").select("entry_id", "account", "kind", "amount"))
 
@@ -45,7 +50,7 @@ def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
 def ledger_running_total(spark: SparkSession, base: str) -> DataFrame:
     """Inclusive running net flow over all entries in entry-id order."""
     e = _entries(spark, base, "kind", "amount").select("entry_id", signed_amount().alias("signed"))
-    return running(e, [], "entry_id", F.col("signed"), "running", how="sum").select("entry_id", "running")
+    return running(e, [], "entry_id", F.col("signed"), "running", how="sum", width=_id_width(spark, base)).select("entry_id", "running")
 
 
 def account_amount_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -90,12 +95,12 @@ def net_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def kind_runs(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base, "account", "kind")
-    return run_numbers(e, ["account"], "entry_id", "kind", "run_no").select("entry_id", "account", "run_no")
+    return run_numbers(e, ["account"], "entry_id", "kind", "run_no", width=_id_width(spark, base)).select("entry_id", "account", "run_no")
 
 
 def kind_run_lengths(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base, "account", "kind")
-    runs = run_numbers(e, ["account"], "entry_id", "kind", "run_no")
+    runs = run_numbers(e, ["account"], "entry_id", "kind", "run_no", width=_id_width(spark, base))
     return runs.groupBy("account", "run_no").agg(F.min("kind").alias("kind"),
                                                  F.count(F.lit(1)).alias("length"))
 
@@ -109,8 +114,7 @@ def first_entries(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 def deposit_withdraw_pairs(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base, "account", "kind").withColumn("k", normalized_kind(F.col("kind")))
     e = e.where(F.col("k").isin("deposit", "withdraw"))
-    width = chunk_width(e, "entry_id")
-    ranked = running(e, ["account", "k"], "entry_id", None, "rank", how="count", width=width)
+    ranked = running(e, ["account", "k"], "entry_id", None, "rank", how="count", width=_id_width(spark, base))
     dep = ranked.where(F.col("k") == "deposit").select("account", "rank", F.col("entry_id").alias("deposit_id"))
     wd = ranked.where(F.col("k") == "withdraw").select("account", "rank", F.col("entry_id").alias("withdraw_id"))
     return dep.join(wd, ["account", "rank"]).select("account", F.col("rank").cast("long").alias("rank"),

@@ -65,17 +65,30 @@ def survey_schema(header: list[str]) -> T.StructType:
 def read_survey(spark: SparkSession, path: str) -> DataFrame:
     """Read the wide survey from CSV (with header) or parquet.
 
-    The schema comes from the column names. A CSV cell that is not a number
-    fails the read (FAILFAST); parquet columns are cast with ANSI casts, which
-    also fail on a non-number.
+    The schema comes from the column names. A text cell that is not a number fails the
+    read, also in columns and rows that the caller goes on to leave out.
     """
     if path.lower().endswith(".csv") or path.lower().endswith(".csv/"):
         header = spark.read.text(path).first()[0].split(",")
-        return (spark.read.schema(survey_schema(header)).option("header", True)
-                .option("mode", "FAILFAST").csv(path))
-    raw = spark.read.parquet(path)
+        texts = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        raw = spark.read.schema(texts).option("header", True).option("mode", "FAILFAST").csv(path)
+    else:
+        raw = spark.read.parquet(path)
     schema = survey_schema(raw.columns)
-    return raw.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return only_numbers(raw).select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def only_numbers(raw: DataFrame) -> DataFrame:
+    """``raw``, failing on a text cell after the first column that is not a number.
+
+    The check is a filter on all text columns, so no later projection can skip it.
+    """
+    texts = [F.col(f"`{name}`") for name, kind in raw.dtypes[1:] if kind == "string"]
+    if not texts:
+        return raw
+    wrong = F.coalesce(*[F.when(text.try_cast("double").isNull(), text) for text in texts])
+    return raw.where(F.when(wrong.isNotNull(), F.raise_error(F.concat(F.lit("not a number: "), wrong)).cast("boolean"))
+                     .otherwise(F.lit(True)))
 
 
 def _balanced_sum(cols: list[Column]) -> Column:

@@ -64,6 +64,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("track_id", T.LongType()), T.StructField("pos", T.LongType()),
         T.StructField("height", T.DoubleType()),
     ]),
+    "image_files": T.StructType([
+        T.StructField("file_id", T.LongType()), T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]),
 }
 
 

@@ -72,6 +72,13 @@ def test_wide_csv_schema_and_failfast(spark):
         f.write("tucaseid,telfs,tesex\n1,x,1\n")
     with pytest.raises(Exception):
         survey.read_survey(spark, bad).collect()
+    # made-up cells that are no numbers: in a column without use, and in a row that the report leaves out
+    for name, row in (("column", "1,1,1,30,60,x"), ("row", "1,5,1,x,60,1")):
+        path = os.path.join(folder, f"{name}.csv")
+        with open(path, "w") as f:
+            f.write(f"tucaseid,telfs,tesex,teage,t010101,t500101\n2,1,1,30,,7\n{row}\n")
+        with pytest.raises(Exception, match="not a number"):
+            survey.usage_grouped(survey.usage_summary(survey.read_survey(spark, path))).collect()
 
 
 def test_postings_csv_to_one_vector(spark):

@@ -4,6 +4,7 @@ must agree with plain single-machine versions on small inputs."""
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 
@@ -223,3 +224,12 @@ def test_uniform_sample_ignores_partitioning(spark, small_dir):
     gen_a = points.generate_points(spark, small_dir).orderBy("id").collect()
     gen_b = points.generate_points(spark, small_dir).orderBy("id").collect()
     assert gen_a == gen_b
+
+
+def test_signal_to_noise_of_the_points(spark, small_dir):
+    valid = points.valid_points(spark.read.parquet(f"{small_dir}/points.parquet"))
+    centres = points.fit(valid).centres
+    rows = [(r.x, r.y, r.z) for r in valid.collect()]
+    noise = sum(min(math.dist(row, centre[:3]) for centre in centres) for row in rows)
+    expected = sum(math.hypot(*row) for row in rows) / noise
+    assert math.isclose(points.cluster_snr(spark, small_dir).first().snr, expected, rel_tol=1e-9)
