@@ -54,6 +54,29 @@ def read_posts_source(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def posts_of_users(files: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(posts with a share count, those set aside without one) from files of one user each.
+
+    ``files`` has ``name`` and ``content``, a JSON array of posts that does not say whose they
+    are; ``users`` has ``name`` and ``user``. Files without a user are left out. ``pos`` is a
+    post's place in its array, from 0. An unreadable array fails the read. A file is parsed
+    in one piece, as JSON arrays cannot be split.
+    """
+    array = F.from_json("content", "array<struct<text:string,retweets:double,retweet_count:double>>", {"mode": "FAILFAST"})
+    posts = (files.join(users, "name").select("user", F.posexplode(array).alias("pos", "post"))
+             .select("user", "pos", "post.text", F.coalesce("post.retweets", "post.retweet_count").cast("int").alias("retweets")))
+    return posts.where("retweets is not null"), posts.where("retweets is null").drop("retweets")
+
+
+def read_user_files(spark: SparkSession, folder: str, users: DataFrame, quarantine_path: str) -> DataFrame:
+    """Posts with a share count from ``<folder>/name=<name>/<any file>``; the others are
+    written to ``quarantine_path``. ``users`` tells whose file each name is."""
+    files = spark.read.option("wholetext", True).text(folder).withColumnRenamed("value", "content")
+    posts, aside = posts_of_users(files, users)
+    aside.write.mode("errorifexists").parquet(quarantine_path)
+    return posts
+
+
 def keyed_posts(good: DataFrame) -> DataFrame:
     return good.select("seq", "user", "text", F.col("retweets_int").alias("retweets"))
 

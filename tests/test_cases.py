@@ -323,3 +323,15 @@ def test_prefix_code_round_trip(spark):
     coded = lines.select("line_id", "value", compression.encoded(F.col("value"), codes).alias("bits"))
     rows = coded.select("line_id", "value", "bits", compression.decoded(F.col("bits"), codes).alias("back")).collect()
     assert all(r.back == r.value and (r.bits is None) == (r.value is None) for r in rows)
+
+
+def test_posts_of_named_users(spark):
+    # made-up files: three posts, one of them without a count, an empty array, and a file that nobody claims
+    content = '[{"text": "a \\"b\\"\\n", "retweets": 51.9}, {"text": "none"}, {"text": "c", "retweet_count": 2.0}]'
+    files = spark.createDataFrame([("x", content), ("y", "[]"), ("z", content)], "name string, content string")
+    users = spark.createDataFrame([("x", "Ann "), ("y", "Bo")], "name string, user string")
+    good, aside = posts.posts_of_users(files, users)
+    assert sorted(map(tuple, good.collect())) == [("Ann ", 0, 'a "b"\n', 51), ("Ann ", 2, "c", 2)]
+    assert [tuple(r) for r in aside.collect()] == [("Ann ", 1, "none")]
+    with pytest.raises(Exception):
+        posts.posts_of_users(files.limit(1).withColumn("content", F.lit("[{")), users)[0].collect()
