@@ -93,6 +93,14 @@ def _walk_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pdf.drop(columns="code").assign(accepted=accepted, balance=after)
 
 
+def _walk_whole(entries: DataFrame, num_partitions: int) -> DataFrame:
+    """Balances of accounts that are each walked from their first entry to their last."""
+    prepared = (entries.repartition(num_partitions, "account").dropDuplicates(["account", "entry_id"])
+                .sortWithinPartitions("account", "entry_id").select("entry_id", "account", "code", "amt"))
+    return prepared.mapInPandas(
+        _walk_partition, "entry_id long, account long, amt long, accepted boolean, balance long").drop("amt")
+
+
 def _walk_large(entries: DataFrame, width: int) -> DataFrame:
     """Balances of accounts that are split into chunks of ``width`` entry ids.
 
@@ -133,11 +141,9 @@ def balances(entries: DataFrame, num_partitions: int | None = None, large: int =
                               input_partitions(entries))
     coded = entries.select("entry_id", "account", entry_code(F.col("kind"), F.col("amount")).alias("code"),
                            F.coalesce(F.col("amount"), F.lit(0)).alias("amt"))
-    # One row for at least ``large`` entries, so the table is small enough to broadcast.
-    split = F.broadcast(entries.groupBy("account").count().where(F.col("count") > large).select("account"))
-    prepared = (coded.join(split, "account", "left_anti").repartition(n, "account")
-                .dropDuplicates(["account", "entry_id"])
-                .sortWithinPartitions("account", "entry_id"))
-    walked = prepared.select("entry_id", "account", "code", "amt").mapInPandas(
-        _walk_partition, "entry_id long, account long, amt long, accepted boolean, balance long").drop("amt")
-    return walked.union(_walk_large(coded.join(split, "account", "left_semi").distinct(), width))
+    split = entries.groupBy("account").count().where(F.col("count") > large).select("account")
+    if split.isEmpty():
+        return _walk_whole(coded, n)
+    split = F.broadcast(split)  # one row for more than ``large`` entries
+    return _walk_whole(coded.join(split, "account", "left_anti"), n).union(
+        _walk_large(coded.join(split, "account", "left_semi").distinct(), width))
