@@ -4,17 +4,20 @@ A text is a sequence of shingles of :data:`SHINGLE` words, each labelled with ho
 it has occurred before, so that no label repeats. A sketch hashes all labels, picks the
 :data:`PICKS` with the smallest hashes and keeps them in text order. Two texts share a
 sketch more often the fewer edits lie between them, whereas moved passages change it.
-Texts that share one of :data:`SKETCHES` sketches are candidates. A candidate pair is
+Texts that share one of :data:`SKETCHES` sketches are compared first. A pair is
 linked if aligning the two shingle sequences matches at least :data:`SIMILARITY` of all
-their shingles. At a similarity of 0.8 a pair shares no sketch in about 1 of 1,000 cases.
+their shingles. All links together form the classes.
 
 Texts with the same sketch form a bucket, which may be very large, so its pairs are not
 all compared. In each round up to :data:`LEADERS` texts of a bucket lead: they are compared
-with the members that are not yet in their class, and leave. A bucket is settled when one
-class remains or when a round has moved none of its members to another class: its texts
-then share a passage and little else. Similar texts meet in several buckets with
-different leaders, and all links together form the classes, so a link that is missed in
-one bucket is found by way of others.
+with the members that are not yet in their class, and leave. Texts that were linked in the
+round before lead first, as the original of many copies is found by any of them. A bucket
+is settled when one class remains or when a round has linked none of its texts.
+
+This joins large groups of copies cheaply but may miss links, so an exact search for links
+between the classes follows. Two texts that are alike differ in few shingles. With the
+shingles of both in one common order, they share one among the first fifth or so. The
+order starts with the rarest, by their counts in a sample, so few other texts meet there.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import stored
@@ -37,6 +40,8 @@ SKETCHES, PICKS = 24, 6
 #: Texts of so few shingles also get sketches of two picks, as six may be all they have.
 SHORT, SHORT_PICKS = 12, 2
 LEADERS = 4
+#: About so many texts are sampled to tell frequent shingles from rare ones.
+SAMPLE = 10_000
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -72,9 +77,8 @@ def labelled_shingles(text: str) -> np.ndarray:
     return shingles
 
 
-def sketch(text: str | None) -> list[int]:
-    """The sketches of a text as signed 64-bit keys; none for null or without words."""
-    labels = labelled_shingles(text or "")
+def sketch(labels: np.ndarray) -> list[int]:
+    """The sketches of a text's labelled shingles as signed 64-bit keys; none without shingles."""
     keys = []
     for family, picks in enumerate((PICKS, SHORT_PICKS)[:1 + (len(labels) <= SHORT)]):
         if not len(labels):
@@ -89,6 +93,23 @@ def sketch(text: str | None) -> list[int]:
     return keys
 
 
+def rarest(labels: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The first labels in order of rarity, as many as hold one of every similar text's own.
+
+    ``frequent`` has labels in ascending order and ``counts`` how often they occur; others are rarer.
+    A similar text has at least :data:`SIMILARITY` of the labels, so it lacks at most the rest.
+    """
+    count = np.zeros(len(labels), dtype=np.int64)
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, labels), len(frequent) - 1)
+        count = np.where(frequent[at] == labels, counts[at], 0)
+    lacking = int((1 - SIMILARITY) * len(labels) + 1e-9)
+    unseen = labels[count == 0]
+    if len(unseen) > lacking:
+        return np.sort(np.partition(unseen, lacking)[:lacking + 1]).view(np.int64)
+    return labels[np.lexsort((labels, count))[:lacking + 1]].view(np.int64)
+
+
 def longest_rise(places: np.ndarray) -> int:
     """Length of the longest increasing subsequence."""
     if (np.diff(places) > 0).all():
@@ -116,10 +137,29 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return len(at_a) >= needed and longest_rise(at_b[np.argsort(at_a)]) >= needed
 
 
-def sketches(text: Column) -> Column:
-    """Bucket keys of a text as an array of longs."""
+def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Labelled shingles that several texts of a sample have, in ascending order, and their counts."""
     ship_module(__name__)
-    return F.pandas_udf(lambda texts: texts.map(sketch), "array<long>")(text)
+    labels = F.pandas_udf(lambda texts: texts.map(lambda text: labelled_shingles(text or "").view(np.int64)), "array<long>")
+    step = max(1, docs.count() // SAMPLE)
+    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select(F.explode(labels("text")).alias("label"))
+             .groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toPandas())
+    frequent = found["label"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    return frequent[order], found["n"].to_numpy(np.int64)[order]
+
+
+def search_keys(text: Column, frequent: tuple[np.ndarray, np.ndarray]) -> Column:
+    """A text's bucket keys (``sketches``), number of shingles (``size``) and rarest shingles (``rare``)."""
+    ship_module(__name__)
+
+    @F.pandas_udf("sketches array<long>, size int, rare array<long>")
+    def keys(texts: pd.Series) -> pd.DataFrame:
+        rows = [(sketch(labels), len(labels), rarest(labels, *frequent))
+                for labels in (labelled_shingles(text or "") for text in texts)]
+        return pd.DataFrame(rows, columns=["sketches", "size", "rare"])
+
+    return keys(text)
 
 
 def packed_shingles(text: Column) -> Column:
@@ -144,41 +184,89 @@ def alike(left: Column, right: Column) -> Column:
 def _with_leaders(members: DataFrame) -> DataFrame:
     """Add ``leaders``, with their classes, to the members of buckets that are not settled.
 
-    A bucket's ids are dealt into as many hands as there are leaders; the least of each leads."""
+    A bucket's ids are dealt into as many hands as there are leaders. The least of each leads,
+    or the least that was linked in the last round. Members that have ``led`` leave."""
     hand = F.pmod(F.xxhash64("id"), F.lit(LEADERS))
-    least = [F.min(F.when(hand == k, F.struct("id", "class"))) for k in range(LEADERS)]
-    open_buckets = (members.groupBy("key").agg(F.array_compact(F.array(*least)).alias("leaders"), F.min("class").alias("low"),
-                                               F.max("class").alias("high"), F.max("moved").alias("moved"))
-                    .where("moved and low < high").select("key", "leaders"))
-    return members.select("key", "id", "class").join(open_buckets, "key")
+    least = [F.min(F.when(~F.col("led") & (hand == k), F.struct((~F.col("linked")).alias("later"), "id", "class"))) for k in range(LEADERS)]
+    left = F.when(~F.col("led"), F.col("class"))
+    open_buckets = (members.groupBy("key").agg(F.array_compact(F.array(*least)).alias("leaders"), F.min(left).alias("low"),
+                                               F.max(left).alias("high"), F.max("linked").alias("linked"))
+                    .where("linked and low < high").select("key", "leaders"))
+    return members.where("not led").select("key", "id", "class").join(open_buckets, "key")
 
 
-def _linked_classes(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Classes ``a`` and ``b`` of which a leader and another member of its bucket are alike."""
+def _leader_pairs(members: DataFrame) -> DataFrame:
+    """Leaders and the other members of their buckets, with their classes ``a`` and ``b`` where these differ."""
     apart = F.filter("leaders", lambda leader: leader["class"] != F.col("class"))
-    pairs = (members.select("id", "class", F.explode(apart).alias("leader"))
-             .select(F.greatest("id", "leader.id").alias("id"), F.least("id", "leader.id").alias("other"),
-                     F.greatest("class", "leader.class").alias("a"), F.least("class", "leader.class").alias("b")).distinct())
+    return (members.select("id", "class", F.explode(apart).alias("leader"))
+            .select(F.greatest("id", "leader.id").alias("id"), F.least("id", "leader.id").alias("other"),
+                    F.greatest("class", "leader.class").alias("a"), F.least("class", "leader.class").alias("b")).distinct())
+
+
+def _rare_rows(sketched: DataFrame) -> DataFrame:
+    """The rarest shingles that several documents share, as ``key``, with the shingles ``left`` from there on."""
+    same = Window.partitionBy("key")
+    return (sketched.select(F.col("doc_id").alias("id"), "keys.size", F.posexplode("keys.rare").alias("rank", "key"))
+            .select("key", "id", "size", (F.col("size") - F.col("rank")).alias("left"),
+                    F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
+            .where("low < high").drop("low", "high"))
+
+
+def _rare_pairs(rare: DataFrame, classes: DataFrame) -> DataFrame:
+    """All pairs of texts in different classes, ``a`` and ``b``, that may be alike by their rarest shingles.
+
+    Up to the first shingle that two texts share, all are unmatched; enough must be left in both."""
+    rows = (rare.join(classes, F.col("id") == F.col("node"), "left")
+            .select("key", "id", "size", "left", F.coalesce("component", "id").alias("class")))
+    mixed_keys = rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+    rows = stored(rows.join(mixed_keys, "key"), "rare")
+    others = rows.toDF("key", "other", "other_size", "other_left", "other_class")
+    enough = F.least("left", "other_left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
+    return (rows.join(others, "key").where((F.col("class") > F.col("other_class")) & enough)
+            .select("id", "other", F.col("class").alias("a"), F.col("other_class").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """The pairs whose texts are alike."""
     others = shingles.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles"))
     return (pairs.join(shingles, "id").join(others, "other")
-            .where(alike(F.col("shingles"), F.col("other_shingles"))).select("a", "b"))
+            .where(alike(F.col("shingles"), F.col("other_shingles"))).select("id", "other", "a", "b"))
+
+
+def _merged(classes: DataFrame, joined: DataFrame) -> DataFrame:
+    """``classes`` after those in ``joined`` have become part of others."""
+    renamed = classes.join(joined.toDF("component", "least"), "component", "left")
+    return stored(joined.union(renamed.select("node", F.coalesce("least", "component"))), "classes")
 
 
 def _settle(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of all texts in ``members`` that belong to another's class."""
-    members = members.withColumn("moved", F.lit(True))
+    """``node`` and ``component`` of all texts in ``members`` that were found to belong to another's class."""
+    members = members.withColumn("led", F.lit(False)).withColumn("linked", F.lit(True))
     classes = members.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
     while True:
         members = stored(_with_leaders(members), "buckets")
-        links = stored(_linked_classes(members, shingles), "links")
+        links = stored(_links(_leader_pairs(members), shingles), "links")
         if links.isEmpty():
             return classes
-        joined = connected_components(links)
-        renamed = classes.join(joined.toDF("component", "least"), "component", "left")
-        classes = stored(joined.union(renamed.select("node", F.coalesce("least", "component"))), "classes")
+        joined = connected_components(links.select("a", "b"))
+        classes = _merged(classes, joined)
+        linked = links.select(F.explode(F.array("id", "other")).alias("found")).distinct()
         leads = F.exists("leaders", lambda leader: leader.id == F.col("id"))
-        members = (members.withColumn("leads", leads).join(joined, F.col("class") == F.col("node"), "left").where("not leads")
-                   .select("key", "id", F.coalesce("component", "class").alias("class"), F.col("node").isNotNull().alias("moved")))
+        members = (members.withColumn("led", leads).join(joined, F.col("class") == F.col("node"), "left")
+                   .join(linked, F.col("id") == F.col("found"), "left")
+                   .select("key", "id", F.coalesce("component", "class").alias("class"), "led", F.col("found").isNotNull().alias("linked"))
+                   .where("linked or not led"))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs more than once."""
+    return rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key")
+
+
+def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and packed ``shingles`` of the documents in ``ids``."""
+    texts = docs.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return stored(texts.select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles")), "shingles")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -189,15 +277,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"),
-                                  sketches(F.col("text")).alias("keys")), "sketches")
+                                  search_keys(F.col("text"), frequent_shingles(docs)).alias("keys")), "sketches")
     first = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    distinct = sketched.join(first.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    rows = distinct.select(F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    shared = rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    members = stored(rows.join(shared, "key").withColumn("class", F.col("id")), "buckets")
-    texts = docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    shingles = stored(texts.select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles")), "shingles")
-    classes = _settle(members, shingles)
+    buckets = sketched.select(F.col("doc_id").alias("id"), "keys.sketches").join(first.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    members = stored(_repeated(buckets.select(F.explode("sketches").alias("key"), "id"))
+                     .withColumn("class", F.col("id")), "buckets")
+    classes = _settle(members, _shingles_of(docs, members.select("id")))
+    rare = stored(_rare_rows(sketched), "rare").join(first.select("id"), "id", "left_semi")
+    pairs = stored(_rare_pairs(rare, classes), "pairs")
+    links = stored(_links(pairs, _shingles_of(docs, pairs.select(F.explode(F.array("id", "other"))))), "links")
+    if not links.isEmpty():
+        classes = _merged(classes, connected_components(links.select("a", "b")))
     return (sketched.select("doc_id", "digest").join(first, "digest", "left")
             .join(classes, F.col("id") == F.col("node"), "left")
             .select("doc_id", F.coalesce("component", "id", "doc_id").alias("class_id")))

@@ -37,6 +37,24 @@ def test_near_duplicates(spark):
     assert near_duplicates.duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_copies_that_are_alike_only_by_their_original(spark):
+    original = [f"w{k}" for k in range(100)]
+    rows = [(5000, " ".join(original))]
+    for copy in range(1000):
+        places = random.Random(copy).sample(range(5, 95), 2)
+        rows.append((copy, " ".join(f"new{copy}" if k in places else word for k, word in enumerate(original))))
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.class_id for r in classes.collect()} == {0}
+
+
+def test_links_that_no_bucket_holds(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "sketch", lambda labels: [])
+    rows = [(10 * group + k, " ".join("new" if k and word == 40 * k else f"w{group}x{word}" for word in range(100)))
+            for group in range(5) for k in range(3)]
+    classes = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 10 for i, _ in rows}
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     points = np.random.default_rng(1).normal(size=(4200, 16)).astype(np.float32)
     points[100:160] = points[100]
