@@ -19,12 +19,20 @@ from quarry.worker import ship_module
 
 ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+#: A private key up to its END line. Without one it ends with the last line of key text: lines of 16 or
+#: more base64 characters, perhaps after header fields, and one shorter line. Line ends may be escaped.
+KEY_GAP = r"""(?:[\x20\t\r\n>"']|\\[nr])+"""
+KEY_FIELD = r"(?:\r|\\r)?(?:\n|\\n)[\x20\t]*[A-Za-z-]+:[^\r\n\\]*"
+KEY_LINES = f"(?:{KEY_FIELD})*(?:{KEY_GAP}[A-Za-z0-9+/=]{{16,}})+(?:{KEY_GAP}[A-Za-z0-9+/=]+)?"
+PRIVATE_KEY = ("-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               f"(?:[^-]*(?:-[^-]+)*-----END [A-Z ]*PRIVATE KEY-----|{KEY_LINES})?")
+
 #: Assigned credentials, cloud access keys and long hexadecimal keys, then well-known token formats.
 SECRET_RULES = (
     Rule("assign", ASSIGNMENT, group=2, min_length=6, ignore_case=True),
     Rule("access", "AKIA[A-Z0-9]+", min_length=20),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", PRIVATE_KEY),
     Rule("forge", "gh[pousr]_[A-Za-z0-9]+", min_length=40),
     Rule("chat", "xox[abprs]-[A-Za-z0-9-]+", min_length=15),
     Rule("webtoken", r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", min_length=40),

@@ -52,6 +52,18 @@ def test_masking_keeps_rows_and_clean_texts(spark):
     assert got == {**{k: text for k, text, _ in rows}, len(ODD_TEXTS): "my [SECRET] and"}
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\\n", "\n  "])
+@pytest.mark.parametrize("fields", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]])
+@pytest.mark.parametrize("closed", [True, False])
+def test_masking_leaves_nothing_of_a_private_key(end, fields, closed):
+    # The key is made up for the test.
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *fields, *["MIIEmadeUp+/" * 5] * 3, "Zm9v=="]
+    key = end.join(lines + ["-----END RSA PRIVATE KEY-----"] * closed)
+    assert secret_scan.mask_secrets(MACHINE, f"before {key}\n(after it) é", "[SECRET]") == "before [SECRET]\n(after it) é"
+    header = "-----BEGIN PRIVATE KEY-----"
+    assert secret_scan.mask_secrets(MACHINE, f"{header} is a header", "[SECRET]") == "[SECRET] is a header"
+
+
 def test_url_rules(spark):
     rules = [("block", "net/"), ("allow", "example.net/en/"), ("block", "a.org/x"), ("allow", "a.org/x"), ("block", "org/very/long/")]
     cases = {"http://www.Example.NET/en/1?q": "example.net/en/", "http://example.net/end": "net/", "http://example.net": None,
