@@ -14,14 +14,16 @@ dealt and packed again until one shard is left.
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from quarry.llm.common import stored
 from quarry.sources.tables import read_table
@@ -29,14 +31,14 @@ from quarry.worker import ship_module
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: The id after every document, and the number of words whose ids are remembered.
+#: The id after every document, and the number of new words after which old ones are forgotten.
 END, KNOWN_WORDS = 0, 200_000
 #: Pieces of a shard, islands per shard, packings per island, children per epoch, and epochs.
 SHARD, ISLANDS, POPULATION, CHILDREN, EPOCHS = 8_192, 2, 4, 12, 2
 #: The share of the other parent's well-filled sequences that a child takes over.
 INHERITED = 0.1
-#: Shards in a task at once.
-TASK_SHARDS = 8
+#: Shards in a task, and texts that are tokenized together.
+TASK_SHARDS, TASK_TEXTS = 8, 500
 
 
 def default_tokenizer_file() -> str:
@@ -44,36 +46,68 @@ def default_tokenizer_file() -> str:
 
 
 class WordTokens:
-    """Token ids of texts, for tokenizers whose tokens never cross white space.
+    """Token ids of texts, for a tokenizer that lower-cases them and drops white space.
 
-    Every distinct word is tokenized once and remembered, as texts repeat most of theirs.
+    Texts repeat most of their words, so ids are remembered per word. Words that have not
+    come up since the last :data:`KNOWN_WORDS` new ones are forgotten. Texts are normalized
+    here, at once, and the tokenizer sees plain words only.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.normalizer = normalizers.Sequence([])
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def packed(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
+        # Lower-casing character by character, as the tokenizer does, knows no final sigma.
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
         words = text.replace("\n", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known, new = {}, list(dict.fromkeys(words))
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        if len(self.known) > KNOWN_WORDS:
+            self.known, self.older = {}, self.known
+        rest = []
+        for word in dict.fromkeys(words):
+            if word not in self.known:
+                ids = self.older.get(word)
+                if ids is None:
+                    ids = self._simple(word)
+                if ids is None:
+                    rest.append(word)
+                else:
+                    self.known[word] = ids
+        if rest:
+            found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = 4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
-            self.known.update(zip(new, (ids[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist()))))
+            ends = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(rest)), side="right")).tolist()
+            self.known.update(zip(rest, (ids[start:end] for start, end in zip([0, *ends], ends))))
         return b"".join(map(self.known.__getitem__, words))
 
+    def _simple(self, word: str) -> bytes | None:
+        """The ids of a word of ASCII letters, perhaps with a full stop or comma, which need no splitting rules."""
+        letters = word[:-1] if word.endswith((".", ",")) else word
+        if not (letters.isascii() and letters.isalpha()):
+            return None
+        tokens = self.merge(letters) + (self.merge(word[-1]) if letters != word else [])
+        return np.array([token.id for token in tokens], dtype="<u4").tobytes()
+
 
 def _cutter(tokenizer, capacity: int) -> Callable:
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end, step = WordTokens(tokenizer.value), np.array([END], dtype="<u4").tobytes(), 4 * capacity
-        for texts in batches:
-            whole = (tokens.packed(text or "") + end for text in texts)
-            yield pd.Series([[ids[at:at + step] for at in range(0, len(ids), step)] for ids in whole], dtype=object)
+        for batch in batches:
+            for start in range(0, len(batch), TASK_TEXTS):  # a few texts at a time bound the memory
+                rows, numbers, places, pieces = batch.slice(start, TASK_TEXTS), [], [], []
+                for number, text in enumerate(rows.column("text")):
+                    ids = tokens.packed(text.as_py() or "") + end
+                    for place, at in enumerate(range(0, len(ids), step)):
+                        numbers.append(number)
+                        places.append(place)
+                        pieces.append(ids[at:at + step])
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id").take(pa.array(numbers)), pa.array(places, pa.int32()),
+                                                  pa.array(pieces, pa.binary())], names=["doc_id", "piece", "ids"])
     return cut
 
 
@@ -86,8 +120,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     ship_module(__name__)
     with open(tokenizer_file or default_tokenizer_file(), encoding="utf-8") as file:
         tokenizer = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, a few MB
-    cut = F.pandas_udf(_cutter(tokenizer, capacity), "array<binary>")
-    pieces = docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "ids"))
+    docs = docs.select("doc_id", "text")
+    pieces = docs.mapInArrow(_cutter(tokenizer, capacity), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, ids binary")
     return pieces.select("doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
                          (F.octet_length("ids") / 4).cast("long").alias("length"), "ids", F.crc32("ids").alias("ids_crc32"),
                          F.monotonically_increasing_id().alias("item"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quarry.llm import packing
@@ -65,9 +66,26 @@ def test_no_documents(spark):
     assert packed(spark, []).count() == 0
 
 
-def test_remembered_words_are_bounded(monkeypatch):
+@pytest.fixture(scope="module")
+def word_tokens():
     with open(packing.default_tokenizer_file(), encoding="utf-8") as file:
-        tokens = packing.WordTokens(file.read())
+        return packing.WordTokens(file.read())
+
+
+@pytest.fixture(scope="module")
+def tokenizer():
+    found = Tokenizer.from_file(packing.default_tokenizer_file())
+    found.encode_special_tokens = True
+    return found
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.text() | st.text(alphabet="aZ'sStT.,!-_1 \n\t\u03a3\u0130\u0301\u00c9\u00df\u2019", max_size=40))
+def test_same_ids_as_the_tokenizer(word_tokens, tokenizer, text):
+    assert np.frombuffer(word_tokens.packed(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_remembered_words_are_bounded(word_tokens, monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
-    first = [tokens.packed(f"some words {k} and more") for k in range(9)]
-    assert len(tokens.known) <= 9 and first[0] == tokens.packed("some words 0 and more")
+    first = [word_tokens.packed(f"some words {k} and more") for k in range(9)]
+    assert len(word_tokens.known) + len(word_tokens.older) <= 2 * (3 + 5) and first[0] == word_tokens.packed("some words 0 and more")
