@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 
@@ -17,12 +16,3 @@ def run_available(writer: DataStreamWriter, checkpoint: str, available_now: bool
         if query.exception() is not None:
             raise query.exception()
     return query
-
-
-def latest_per_key(versions: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
-    """Current rows of an upsert log: for each key the row of its greatest version."""
-    from pyspark.sql import functions as F
-    cols = [c for c in versions.columns if c not in keys]
-    return (versions.groupBy(*keys).agg(F.max(F.struct(F.col(version), *[F.col(c) for c in cols if c != version]))
-                                        .alias("_latest"))
-            .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in cols if c != version]))

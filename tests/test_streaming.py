@@ -6,9 +6,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -73,19 +75,62 @@ def test_late_entries_count_after_a_restart(spark):
     assert [tuple(r) for r in stream_bal.read_balances(spark, f"{work}/table").collect()] == [(1, 20, 3, 3, 0)]
 
 
-def test_consolidated_follows_balances(spark):
-    folder = tempfile.mkdtemp(prefix="quarry-ledger-src-")
-    work = tempfile.mkdtemp(prefix="quarry-group-out-")
-    chunks = _ledger_chunks()
-    _write_files(spark, folder, chunks, SCHEMAS["ledger"])
+def _plain_balances(rows):
+    """Balances after all rows, one entry at a time."""
+    state = {}
+    for entry, account, kind, amount, *_ in sorted(set(rows), key=lambda row: row[0]):
+        balance, _, accepted, refused = state.get(account, (0, 0, 0, 0))
+        kind = (kind or "").strip().lower()
+        ok = (amount or 0) > 0 and (kind == "deposit" or kind == "withdraw" and amount <= balance)
+        balance += (amount if kind == "deposit" else -amount) if ok else 0
+        state[account] = (balance, entry, accepted + ok, refused + (not ok))
+    return state
+
+
+@pytest.mark.parametrize("mark_ids", [10, 1_000_000])
+def test_tables_are_current_after_every_batch(spark, mark_ids):
+    """Entries made up for the test arrive in disorder, some of them again; every batch is a run of its own."""
+    rng = random.Random(mark_ids)
+    rows = [(i, rng.choice([1, 1, 1, 2, 3, 4]), rng.choice(["deposit", "withdraw", "adjust"]), rng.randint(-3, 60), T0, None) for i in range(1, 121)]
+    order = sorted(rows, key=lambda row: row[0] + rng.choice([0, 0, 0, 45]))
+    folder, work = tempfile.mkdtemp(prefix="quarry-order-src-"), tempfile.mkdtemp(prefix="quarry-order-out-")
     accounts = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None), (9, 30)], "account long, group_id long")
+    arrived = []
+    for batch in range(5):
+        chunk = order[batch * 24:batch * 24 + 24] + rng.sample(arrived, min(len(arrived), 5))
+        arrived += chunk
+        _write_files(spark, folder, [chunk], SCHEMAS["ledger"], start=batch)
+        stream_bal.run_balances(spark, folder, f"{work}/table", f"{work}/ck", accounts=accounts, mark_ids=mark_ids)
+        plain = _plain_balances(arrived)
+        got = stream_bal.read_balances(spark, f"{work}/table").collect()
+        assert len(got) == len(plain) and {row[0]: tuple(row[1:]) for row in got} == plain
+        balance = lambda account: plain.get(account, (0,))[0]
+        assert sorted(map(tuple, stream_bal.read_totals(spark, f"{work}/table").collect())) == [
+            (10, 2, balance(1) + balance(2)), (20, 1, balance(3)), (30, 1, 0)]
+
+
+def test_batches_in_order_do_not_read_earlier_entries(spark, monkeypatch):
+    monkeypatch.setattr(stream_bal, "_with_late_entries", None)  # the only reader of the log
+    folder, work = tempfile.mkdtemp(prefix="quarry-order-src-"), tempfile.mkdtemp(prefix="quarry-order-out-")
+    rows = [row for chunk in _ledger_chunks() for row in chunk]
+    rows = sorted(set(rows))
+    _write_files(spark, folder, [rows[:50], rows[50:]], SCHEMAS["ledger"])
     stream_bal.run_balances(spark, folder, f"{work}/table", f"{work}/ck", files_per_trigger=1)
-    got = {r["group_id"]: (r["accounts"], r["total"])
-           for r in stream_bal.group_totals(stream_bal.read_balances(spark, f"{work}/table"), accounts).collect()}
-    allrows = spark.createDataFrame([r for c in chunks for r in c], SCHEMAS["ledger"])
-    final = {r["account"]: r["b"] for r in balances(allrows.select("entry_id", "account", "kind", "amount"))
-             .groupBy("account").agg(F.max_by("balance", "entry_id").alias("b")).collect()}
-    assert got == {10: (2, final.get(1, 0) + final.get(2, 0)), 20: (1, final.get(3, 0)), 30: (1, 0)}
+    assert {row[0]: tuple(row[1:]) for row in stream_bal.read_balances(spark, f"{work}/table").collect()} == _plain_balances(rows)
+
+
+def test_a_batch_that_runs_again_changes_nothing(spark):
+    out = tempfile.mkdtemp(prefix="quarry-again-out-")
+    accounts = spark.createDataFrame([(1, 10)], "account long, group_id long")
+    apply = stream_bal._apply_batches(out, accounts, 1_000_000)
+    entries = lambda *rows: spark.createDataFrame(rows, stream_bal.ENTRIES)
+    batches = [entries((1, 1, "deposit", 50)), entries((3, 1, "withdraw", 70)), entries((2, 1, "deposit", 30))]
+    totals = []
+    for number, batch in enumerate(batches):
+        for _ in range(2):
+            apply(batch, number)
+            totals.append((stream_bal.read_balances(spark, out).first()[1], stream_bal.read_totals(spark, out).first()[2]))
+    assert totals == [(50, 50)] * 4 + [(10, 10)] * 2
 
 
 def test_word_count_per_batch_and_restart(spark):
