@@ -3,21 +3,20 @@ colour quantization.
 
 An image is one row per pixel (image_id, width, height, x, y, r, g, b, a).
 Per-image work is keyed by image (and by row or column where windows are
-used), so images are processed in parallel. Colour quantization runs k-means
-for all images at once: each image's centres travel as one array-valued row
-joined to that image's colours, so a round is two equi-joins and one
-aggregation whatever the number of images.
+used), so images are processed in parallel. Colour quantization is in
+:mod:`quarry.operators.palettes`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.pixels import clamp, pack_argb, pack_rgba
-from quarry.functions.vectors import add_nearest, column_coords
-from quarry.operators.sizing import materialize
 from quarry.operators.blur import box_blur as blur_op
+from quarry.operators.palettes import lattice_seeds, repainted_colours, run_lengths, strided_seeds
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -120,74 +119,33 @@ def density_seeds(spark: SparkSession, base: str, k: int = COLOURS) -> DataFrame
     return density_seed_table(_pixels(spark, base), k)
 
 
-def _centre_cols(k: int) -> list[list[str]]:
-    return [[f"`c{i}_{a}`" for a in "xyz"] for i in range(k)]
-
-
-def _widen(centres: DataFrame, k: int) -> DataFrame:
-    """One row per image with the centre coordinates as columns c<i>_x, c<i>_y, c<i>_z."""
-    wide = centres.groupBy("image_id").pivot("i", list(range(k))).agg(
-        F.first("cx").alias("x"), F.first("cy").alias("y"), F.first("cz").alias("z"))
-    return wide.selectExpr("image_id", *[f"`{i}_{a}` AS c{i}_{a}" for i in range(k) for a in "xyz"])
-
-
 def quantize(pixels: DataFrame, k: int = COLOURS, rounds: int = QUANT_ROUNDS, eta: float = QUANT_ETA) -> DataFrame:
     """Repaint every pixel with the colour of its cluster (alpha 255).
 
     Points are colours scaled by 1/256, weighted by their pixel count; seeds
-    come from :func:`density_seed_table`. Each image's centres travel as one
-    row of 3k columns joined to its colours, so the nearest-centre search is
-    code-generated arithmetic, and a round is one join and one aggregation per
-    image (combined map-side). Rounds stop when every image's centres move by
-    at most ``eta`` (squared) or after ``rounds`` rounds.
+    come from :func:`density_seed_table`. An image's rounds end when none of its centres
+    moves by more than ``eta`` (squared), or after ``rounds`` rounds.
     """
-    coords = column_coords(["px", "py", "pz"])
-    colours, _ = materialize(
-        pixels.groupBy("image_id", "r", "g", "b").agg(F.count(F.lit(1)).alias("w"))
-        .select("image_id", "w", (F.col("r") / 256.0).alias("px"), (F.col("g") / 256.0).alias("py"),
-                (F.col("b") / 256.0).alias("pz")), work_per_row=k)
-    long_centres = (density_seed_table(pixels, k)
-                    .select("image_id", F.col("seed_no").alias("i"), (F.col("r") / 256.0).alias("cx"),
-                            (F.col("g") / 256.0).alias("cy"), (F.col("b") / 256.0).alias("cz"))
-                    .checkpoint(eager=True))
-    centres = _widen(long_centres, k).checkpoint(eager=True)
-    for _ in range(rounds):
-        labelled = add_nearest(colours.join(centres, "image_id"), coords, _centre_cols(k))
-        sums = (labelled.groupBy("image_id", F.col("_near.i").alias("i"))
-                .agg(F.expr("sum(px * w) / sum(w)").alias("nx"), F.expr("sum(py * w) / sum(w)").alias("ny"),
-                     F.expr("sum(pz * w) / sum(w)").alias("nz")))
-        moved = (long_centres.join(sums, ["image_id", "i"], "left")
-                 .selectExpr("image_id", "i", "coalesce(nx, cx) AS nx", "coalesce(ny, cy) AS ny",
-                             "coalesce(nz, cz) AS nz", "cx", "cy", "cz")
-                 .selectExpr("image_id", "i", "nx AS cx", "ny AS cy", "nz AS cz",
-                             "(nx - cx) * (nx - cx) + (ny - cy) * (ny - cy) + (nz - cz) * (nz - cz) AS shift")
-                 .checkpoint(eager=True))
-        long_centres = moved.drop("shift")
-        centres = _widen(long_centres, k).checkpoint(eager=True)
-        if moved.where(F.col("shift") > eta).limit(1).count() == 0:
-            break
-    px = pixels.select("image_id", "x", "y", "r", "g", "b", (F.col("r") / 256.0).alias("px"),
-                       (F.col("g") / 256.0).alias("py"), (F.col("b") / 256.0).alias("pz"))
-    labelled = add_nearest(px.join(centres, "image_id", "left"), coords, _centre_cols(k))
-
-    def pick(axis: str) -> F.Column:
-        return F.expr("CASE _near.i " + " ".join(f"WHEN {i} THEN c{i}_{axis}" for i in range(k)) + " END")
-
-    return labelled.select("image_id", "x", "y",
-                           F.coalesce(_to_channel(pick("x")), F.col("r")).alias("r"),
-                           F.coalesce(_to_channel(pick("y")), F.col("g")).alias("g"),
-                           F.coalesce(_to_channel(pick("z")), F.col("b")).alias("b"),
-                           F.lit(255).alias("a"))
-
-
-def _to_channel(v: F.Column) -> F.Column:
-    return clamp(F.floor(v * 256.0).cast("int"))
+    repainted = repainted_colours(pixels, density_seed_table(pixels, k), eta, rounds)
+    return (pixels.join(repainted, ["image_id", "r", "g", "b"])
+            .select("image_id", "x", "y", *[F.col(f"new_{c}").alias(c) for c in "rgb"], F.lit(255).alias("a")))
+
+
+def quantizer_report(pixels: DataFrame, k: int = COLOURS, steps: int = 5, target: float = 40.0) -> DataFrame:
+    """How many rounds each choice of starting colours and stop rule takes, and how near the palette then is."""
+    kinds = {"density": density_seed_table, "strided": strided_seeds, "lattice": lattice_seeds}
+    seeds = [seeds_of(pixels, k).select("image_id", "seed_no", "r", "g", "b", F.lit(name).alias("seeding")) for name, seeds_of in kinds.items()]
+    return run_lengths(pixels, reduce(DataFrame.union, seeds), QUANT_ETA, steps, target)
 
 
 def quantize_colors(spark: SparkSession, base: str) -> DataFrame:
     return quantize(_pixels(spark, base))
 
 
+def compare_quantizers(spark: SparkSession, base: str) -> DataFrame:
+    return quantizer_report(_pixels(spark, base))
+
+
 # DuckDB statements over a view named pixels.
 BOX_BLUR_SQL = """
 SELECT p.image_id, p.x, p.y,
