@@ -17,16 +17,19 @@ is settled when one class remains or when a round has linked none of its texts.
 This joins large groups of copies cheaply but may miss links, so an exact search for links
 between the classes follows. Two texts that are alike differ in few shingles. With the
 shingles of both in one common order, they share one among the first fifth or so. The
-order starts with the rarest, by their counts in a sample, so few other texts meet there.
+order starts with the rarest, so few other texts meet there. All texts' shingles are counted for
+it, in a fixed number of counters; shingles that share a counter only look less rare.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,8 +43,10 @@ SKETCHES, PICKS = 24, 6
 #: Texts of so few shingles also get sketches of two picks, as six may be all they have.
 SHORT, SHORT_PICKS = 12, 2
 LEADERS = 4
-#: About so many texts are sampled to tell frequent shingles from rare ones.
-SAMPLE = 10_000
+#: Counters of shingles, and how many of them are summed together; any number gives the same links.
+COUNTERS, SLICE = 2 ** 20, 2 ** 14
+#: Hashes that are computed at once.
+HASHES = 2 ** 22
 
 WORD = re.compile(r"\w+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -80,34 +85,38 @@ def labelled_shingles(text: str) -> np.ndarray:
 def sketch(labels: np.ndarray) -> list[int]:
     """The sketches of a text's labelled shingles as signed 64-bit keys; none without shingles."""
     keys = []
+    step = max(1, HASHES // max(len(labels), 1))  # a very long text is hashed a few times at once
     for family, picks in enumerate((PICKS, SHORT_PICKS)[:1 + (len(labels) <= SHORT)]):
         if not len(labels):
             break
-        hashes = labels[None, :] * FACTORS[:, None]
         picks = min(picks, len(labels))
-        places = np.sort(np.argpartition(hashes, picks - 1, axis=1)[:, :picks], axis=1)
-        key = FACTORS + np.uint64(family)
-        for k in range(picks):
-            key = mixed(key + labels[places[:, k]])
-        keys += key.view(np.int64).tolist()
+        for start in range(0, SKETCHES, step):
+            factors = FACTORS[start:start + step]
+            hashes = labels[None, :] * factors[:, None]
+            places = np.sort(np.argpartition(hashes, picks - 1, axis=1)[:, :picks], axis=1)
+            key = factors + np.uint64(family)
+            for k in range(picks):
+                key = mixed(key + labels[places[:, k]])
+            keys += key.view(np.int64).tolist()
     return keys
 
 
-def rarest(labels: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def counter_of(labels: np.ndarray) -> np.ndarray:
+    return (labels >> np.uint64(20)) % np.uint64(COUNTERS)
+
+
+def rarest(labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The first labels in order of rarity, as many as hold one of every similar text's own.
 
-    ``frequent`` has labels in ascending order and ``counts`` how often they occur; others are rarer.
     A similar text has at least :data:`SIMILARITY` of the labels, so it lacks at most the rest.
     """
-    count = np.zeros(len(labels), dtype=np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, labels), len(frequent) - 1)
-        count = np.where(frequent[at] == labels, counts[at], 0)
+    if not len(labels):
+        return labels.view(np.int64)
+    count = np.minimum(counts[counter_of(labels)], 2 ** 24 - 1).astype(np.uint64)
+    place = (count << np.uint64(40)) | (labels >> np.uint64(24))
     lacking = int((1 - SIMILARITY) * len(labels) + 1e-9)
-    unseen = labels[count == 0]
-    if len(unseen) > lacking:
-        return np.sort(np.partition(unseen, lacking)[:lacking + 1]).view(np.int64)
-    return labels[np.lexsort((labels, count))[:lacking + 1]].view(np.int64)
+    first = np.flatnonzero(place <= np.partition(place, lacking)[lacking])
+    return labels[first[np.argsort(place[first])]].view(np.int64)
 
 
 def longest_rise(places: np.ndarray) -> int:
@@ -137,25 +146,48 @@ def aligned(a: np.ndarray, b: np.ndarray, similarity: float = SIMILARITY) -> boo
     return len(at_a) >= needed and longest_rise(at_b[np.argsort(at_a)]) >= needed
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Labelled shingles that several texts of a sample have, in ascending order, and their counts."""
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for batch in batches:
+        for text in batch.column("text"):
+            np.add.at(counts, counter_of(labelled_shingles(text.as_py())), 1)
+    if counts.any():
+        yield _slices(dict(enumerate(counts.reshape(-1, SLICE))))
+
+
+def _sum_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, counts in zip(batch.column("slice").to_pylist(), batch.column("counts")):
+            sums[number] = sums.get(number, 0) + np.frombuffer(counts.as_py(), dtype="<u4").astype(np.int64)
+    if sums:
+        yield _slices(sums)
+
+
+def _slices(counts: dict[int, np.ndarray]) -> pa.RecordBatch:
+    packed = [np.minimum(part, 2 ** 32 - 1).astype("<u4").tobytes() for part in counts.values()]
+    return pa.RecordBatch.from_arrays([pa.array(counts, pa.int32()), pa.array(packed, pa.binary())], names=["slice", "counts"])
+
+
+def shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How often the labelled shingles of each counter occur in all texts.
+
+    Tasks send their counters in slices, which are summed apart from each other."""
     ship_module(__name__)
-    labels = F.pandas_udf(lambda texts: texts.map(lambda text: labelled_shingles(text or "").view(np.int64)), "array<long>")
-    step = max(1, docs.count() // SAMPLE)
-    found = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select(F.explode(labels("text")).alias("label"))
-             .groupBy("label").agg(F.count(F.lit(1)).alias("n")).where("n > 1").toPandas())
-    frequent = found["label"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(frequent)
-    return frequent[order], found["n"].to_numpy(np.int64)[order]
+    schema, total = "slice int, counts binary", np.zeros((COUNTERS // SLICE, SLICE), dtype="<u4")
+    counted = docs.select("text").where("text is not null").mapInArrow(_count_shingles, schema)
+    for row in counted.repartition("slice").mapInArrow(_sum_slices, schema).collect():
+        total[row["slice"]] = np.frombuffer(row["counts"], dtype="<u4")
+    return total.ravel()
 
 
-def search_keys(text: Column, frequent: tuple[np.ndarray, np.ndarray]) -> Column:
+def search_keys(text: Column, counts: np.ndarray) -> Column:
     """A text's bucket keys (``sketches``), number of shingles (``size``) and rarest shingles (``rare``)."""
     ship_module(__name__)
 
     @F.pandas_udf("sketches array<long>, size int, rare array<long>")
     def keys(texts: pd.Series) -> pd.DataFrame:
-        rows = [(sketch(labels), len(labels), rarest(labels, *frequent))
+        rows = [(sketch(labels), len(labels), rarest(labels, counts))
                 for labels in (labelled_shingles(text or "") for text in texts)]
         return pd.DataFrame(rows, columns=["sketches", "size", "rare"])
 
@@ -203,24 +235,18 @@ def _leader_pairs(members: DataFrame) -> DataFrame:
                     F.greatest("class", "leader.class").alias("a"), F.least("class", "leader.class").alias("b")).distinct())
 
 
-def _rare_rows(sketched: DataFrame) -> DataFrame:
-    """The rarest shingles that several documents share, as ``key``, with the shingles ``left`` from there on."""
-    same = Window.partitionBy("key")
-    return (sketched.select(F.col("doc_id").alias("id"), "keys.size", F.posexplode("keys.rare").alias("rank", "key"))
-            .select("key", "id", "size", (F.col("size") - F.col("rank")).alias("left"),
-                    F.min("id").over(same).alias("low"), F.max("id").over(same).alias("high"))
-            .where("low < high").drop("low", "high"))
-
-
-def _rare_pairs(rare: DataFrame, classes: DataFrame) -> DataFrame:
+def _rare_pairs(unique: DataFrame, classes: DataFrame) -> DataFrame:
     """All pairs of texts in different classes, ``a`` and ``b``, that may be alike by their rarest shingles.
 
     Up to the first shingle that two texts share, all are unmatched; enough must be left in both."""
-    rows = (rare.join(classes, F.col("id") == F.col("node"), "left")
-            .select("key", "id", "size", "left", F.coalesce("component", "id").alias("class")))
-    mixed_keys = rows.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-    rows = stored(rows.join(mixed_keys, "key"), "rare")
-    others = rows.toDF("key", "other", "other_size", "other_left", "other_class")
+    same = Window.partitionBy("key")
+    rows = (unique.join(classes, F.col("id") == F.col("node"), "left")
+            .select("id", F.coalesce("component", "id").alias("class"), "keys.size", F.posexplode("keys.rare").alias("rank", "key"))
+            .select("key", "id", "class", F.struct("size", (F.col("size") - F.col("rank")).alias("left")).alias("of"))
+            .withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
+            .where("low < high").select("key", "id", "class", "of.size", "of.left"))
+    rows = stored(rows, "rare")
+    others = rows.toDF("key", "other", "other_class", "other_size", "other_left")
     enough = F.least("left", "other_left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
     return (rows.join(others, "key").where((F.col("class") > F.col("other_class")) & enough)
             .select("id", "other", F.col("class").alias("a"), F.col("other_class").alias("b")).distinct())
@@ -277,14 +303,13 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"),
-                                  search_keys(F.col("text"), frequent_shingles(docs)).alias("keys")), "sketches")
+                                  search_keys(F.col("text"), shingle_counts(docs)).alias("keys")), "sketches")
     first = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    buckets = sketched.select(F.col("doc_id").alias("id"), "keys.sketches").join(first.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    members = stored(_repeated(buckets.select(F.explode("sketches").alias("key"), "id"))
+    unique = (sketched.select(F.col("doc_id").alias("id"), "keys").join(first.select("id"), "id", "left_semi").dropDuplicates(["id"]))
+    members = stored(_repeated(unique.select(F.explode("keys.sketches").alias("key"), "id"))
                      .withColumn("class", F.col("id")), "buckets")
     classes = _settle(members, _shingles_of(docs, members.select("id")))
-    rare = stored(_rare_rows(sketched), "rare").join(first.select("id"), "id", "left_semi")
-    pairs = stored(_rare_pairs(rare, classes), "pairs")
+    pairs = stored(_rare_pairs(unique, classes), "pairs")
     links = stored(_links(pairs, _shingles_of(docs, pairs.select(F.explode(F.array("id", "other"))))), "links")
     if not links.isEmpty():
         classes = _merged(classes, connected_components(links.select("a", "b")))
@@ -294,9 +319,17 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the least of their class, with all columns."""
-    others = duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id is the least of their class, with all columns.
+
+    Of rows with the same id one stays.
+    """
+    classes = stored(duplicate_classes(docs), "classes")
+    kept = docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return kept
+    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
+            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

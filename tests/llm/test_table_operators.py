@@ -55,6 +55,37 @@ def test_links_that_no_bucket_holds(spark, monkeypatch):
     assert {r.doc_id: r.class_id for r in classes.collect()} == {i: i - i % 10 for i, _ in rows}
 
 
+def test_every_link_between_a_few_hundred_texts(spark):
+    """Texts made up for the test: random edits of a few originals, compared pair by pair."""
+    rng = random.Random(11)
+    texts = []
+    for group in range(12):
+        text = [f"g{group}w{k}" for k in range(rng.randint(6, 90))]
+        for _ in range(25):
+            texts.append(text)
+            text = list(text)
+            for _ in range(rng.choice([0, 1, 1, 2, 3])):
+                place = rng.randrange(len(text))
+                text[place:place + rng.randint(0, 2)] = [f"n{rng.randrange(9)}"] * rng.randint(0, 2)
+    labels = [near_duplicates.labelled_shingles(" ".join(text)) for text in texts]
+    least = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            same = i // 25 == j // 25 and (texts[i] == texts[j] or near_duplicates.aligned(labels[i], labels[j]))
+            if same and least[i] != least[j]:
+                low, high = sorted((least[i], least[j]))
+                least = [low if of == high else of for of in least]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {row.doc_id: row.class_id for row in near_duplicates.duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(least)) and 12 < len(set(least)) < 200
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "other words here", "y"), (3, "A b c d e f", "z"), (4, None, "n"), (4, None, "n")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, n string"))
+    assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", "x"), (2, "other words here", "y"), (4, None, "n")]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     points = np.random.default_rng(1).normal(size=(4200, 16)).astype(np.float32)
     points[100:160] = points[100]
