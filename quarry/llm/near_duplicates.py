@@ -45,6 +45,8 @@ SHORT, SHORT_PICKS = 12, 2
 LEADERS = 4
 #: Counters of shingles, and how many of them are summed together; any number gives the same links.
 COUNTERS, SLICE = 2 ** 20, 2 ** 14
+#: Up to so many ids, 16 MB, are broadcast.
+BROADCAST_IDS = 2_000_000
 #: Hashes that are computed at once.
 HASHES = 2 ** 22
 
@@ -242,9 +244,9 @@ def _rare_pairs(unique: DataFrame, classes: DataFrame) -> DataFrame:
     same = Window.partitionBy("key")
     rows = (unique.join(classes, F.col("id") == F.col("node"), "left")
             .select("id", F.coalesce("component", "id").alias("class"), "keys.size", F.posexplode("keys.rare").alias("rank", "key"))
-            .select("key", "id", "class", F.struct("size", (F.col("size") - F.col("rank")).alias("left")).alias("of"))
+            .select("key", "id", "class", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("size") - F.col("rank")).alias("sizes"))
             .withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
-            .where("low < high").select("key", "id", "class", "of.size", "of.left"))
+            .where("low < high").select("key", "id", "class", F.shiftright("sizes", 32).alias("size"), F.expr("sizes & 4294967295").alias("left")))
     rows = stored(rows, "rare")
     others = rows.toDF("key", "other", "other_class", "other_size", "other_left")
     enough = F.least("left", "other_left") >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("other_size")) - 1e-6
@@ -290,9 +292,14 @@ def _repeated(rows: DataFrame) -> DataFrame:
 
 
 def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and packed ``shingles`` of the documents in ``ids``."""
-    texts = docs.join(ids.toDF("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return stored(texts.select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles")), "shingles")
+    """``id`` and packed ``shingles`` of the documents in ``ids``.
+
+    A bounded number of ids is broadcast, so that texts are not shuffled to find the few that are needed."""
+    ids = stored(ids.toDF("doc_id").distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    texts = docs.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles"))
+    return stored(texts.dropDuplicates(["id"]), "shingles")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:

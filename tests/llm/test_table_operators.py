@@ -135,3 +135,12 @@ def test_mixture_follows_the_budgets(spark):
     assert all(abs(r.n - total / 2) <= 14 for r in got) and len(got) == 2
     assert mixing.mix(docs, mixture).exceptAll(mixing.mix(docs.repartition(3), mixture)).isEmpty()
     assert mixing.mix(docs.limit(0), mixture).count() == 0
+
+
+def test_sources_without_weight_take_no_budget(spark):
+    rows = [(k, "abcd", "en", source) for k, source in enumerate(["unused"] * 5000 + ["small"] * 500 + ["large"] * 5000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = docs.withColumns({"last": F.lit(1), "passes": F.lit(2), "slice_start": F.lit(3)})
+    mixture = mixing.Mixture(weights={"source": {"unused": 0.0}}, domains={"large": "b"}, other_domain="a", share=1 / 3, epochs=1)
+    got = {r.source: r.n for r in mixing.mix(docs, mixture).groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
+    assert got == {"small": 500, "large": 3000}
