@@ -22,9 +22,8 @@ from quarry.worker import ship_module
 
 WINDOW = 256
 EMBEDDED, WIDTHS, FILTERS = 4, (2, 3, 4), 12
-#: The sample for training: windows per language (up to 1,000, each task sends no more than that), and
-#: the most frequent languages that are learned.
-WINDOWS_PER_LANGUAGE, MAX_LANGUAGES = 1_000, 100
+#: The sample for training holds up to so many windows of every language.
+WINDOWS_PER_LANGUAGE = 1_000
 #: Windows that are evaluated at once; keeps the working arrays in the processor's cache.
 STEP = 32
 UNKNOWN = "und"
@@ -128,14 +127,17 @@ def classify(net: ByteNetwork | None, texts: list[str | None]) -> Iterator[tuple
 def learn_languages(labelled: DataFrame) -> ByteNetwork | None:
     """A network for the languages in ``lang``; none if no row has a language and a text.
 
-    Per language, :data:`WINDOWS_PER_LANGUAGE` documents are chosen by a hash of their id, and
-    from each a window at a place that also depends on the id.
+    Per language, the :data:`WINDOWS_PER_LANGUAGE` documents with the smallest hashes of their ids are
+    chosen, and from each a window at a place that also depends on the id. Hashes far above the
+    expected limit are left out first, so that few rows of a frequent language meet.
     """
     labelled = labelled.where("lang is not null and length(text) > 0")
-    known = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).select("lang")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    share = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
     start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
-    windows = labelled.select("doc_id", "lang", F.substring("text", start, F.lit(WINDOW)).alias("text"))
-    sample = top_k_per_group(windows.join(known, "lang", "left_semi"), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")],
+    windows = (labelled.join(counts, "lang").where(share * F.col("n") <= 2 * WINDOWS_PER_LANGUAGE)
+               .select("doc_id", "lang", F.substring("text", start, F.lit(WINDOW)).alias("text")))
+    sample = top_k_per_group(windows, ["lang"], [F.xxhash64("doc_id"), F.col("doc_id"), F.col("text")],
                              WINDOWS_PER_LANGUAGE).select("text", "lang").collect()
     return train([row.text for row in sample], [row.lang for row in sample]) if sample else None
 

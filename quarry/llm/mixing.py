@@ -67,10 +67,11 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
     At every level the parent's budget fills its children like connected vessels: each
     gets its weight times a common level, but no more than it can hold. With children
     ordered by what they hold per weight, the level is the highest that follows from
-    taking any first few of them as full.
+    taking any first few of them as full. Leaves below a weight of 0 get nothing and hold nothing.
     """
     names = [f"_{level}" for level in LEVELS]
-    room = leaves.withColumn("room", F.col("tokens") * mixture.epochs)
+    used = [_value(mixture.weights.get(level, {}), F.col(name), 1.0) > 0 for level, name in zip(LEVELS, names)]
+    room = leaves.where(used[0] & used[1] & used[2]).withColumn("room", F.col("tokens") * mixture.epochs)
     parents = leaves.agg((F.sum("tokens") * mixture.share).alias("budget"))
     for depth, level in enumerate(LEVELS, 1):
         path, above = names[:depth], names[:depth - 1]
@@ -129,10 +130,11 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     leaves = slim.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"))
     plan = stored(last_of_prefix(slim, leaf_budgets(leaves, mixture), mixture), "plan")
     others = [c for c in docs.columns if c.lower() not in ("domain", "n_tokens", "epoch")]
-    chosen = docs.select(*others, *leaf_columns(mixture), estimated_tokens(F.col("text")).alias("n_tokens")).join(plan, keys)
-    place = _order(mixture, F.col("passes"))
-    fits = F.coalesce(place < F.col("slice_start"), F.lit(False)) | F.coalesce(place <= F.col("last"), F.lit(False))
-    uses = F.col("passes") + fits.cast("int")
+    chosen = docs.select(*others, *leaf_columns(mixture), estimated_tokens(F.col("text")).alias("n_tokens")).join(
+        plan.select(*keys, F.struct("passes", "slice_start", "last").alias("_plan")), keys)
+    place = _order(mixture, F.col("_plan.passes"))
+    fits = F.coalesce(place < F.col("_plan.slice_start"), F.lit(False)) | F.coalesce(place <= F.col("_plan.last"), F.lit(False))
+    uses = F.col("_plan.passes") + fits.cast("int")
     return (chosen.withColumn("_uses", uses).where("_uses > 0")
             .select(*others, F.col("_domain").alias("domain"), "n_tokens", F.explode(F.sequence(F.lit(0), F.col("_uses") - 1)).alias("epoch")))
 
