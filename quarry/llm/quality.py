@@ -158,8 +158,9 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = docs.select("doc_id", "lang", measures(F.col("text")).alias("m"))
     cutoffs = learn_cutoffs(measured, labels)
-    judged = judge(docs.select("lang", measures(F.col("text")).alias("m"), F.struct("*").alias("document")), cutoffs)
-    return judged.where("kept").select("document.*")
+    own = [f"_document_{name}" for name in docs.columns]  # whatever their names, they don't meet those of the measures
+    judged = judge(docs.toDF(*own).withColumns({"lang": F.col("_document_lang"), "m": measures(F.col("_document_text"))}), cutoffs)
+    return judged.where("kept").select(*own).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
