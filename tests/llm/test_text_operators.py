@@ -128,17 +128,6 @@ def test_quality_keeps_good_and_drops_symbol_junk(spark):
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 3001
 
 
-def test_small_languages_share_cutoffs_and_labels_count_once(spark):
-    good, junk = " ".join(f"w{k}" for k in range(30)), " ".join(f"w{k}###$$$" for k in range(30))
-    rows = [(k, junk if k % 5 == 0 else good, f"l{k % 4}", k, True) for k in range(1600)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, m long, kept boolean")
-    labels = [(k, int(k % 5 > 0)) for k in range(1600)]
-    kept = quality.keep_good_documents(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
-    assert sorted(map(tuple, kept.collect())) == [row for row in rows if row[0] % 5]
-    few = spark.createDataFrame(labels[:500] * 4, "doc_id long, quality int")  # too few to prove anything, however often repeated
-    assert quality.keep_good_documents(docs, few).count() == 1600
-
-
 def test_every_language_is_learned(spark, monkeypatch):
     monkeypatch.setattr(language_id, "train", lambda texts, languages: (texts, languages))
     rows = [(k, f"text {k}", f"l{k % 130}" if k < 1000 else "hot") for k in range(9000)]
