@@ -6,7 +6,8 @@ language: going from lax to strict, a cutoff is admissible while an exact binomi
 test shows that it rejects at most :data:`RISK` of the good documents. The error
 probability :data:`ERROR` holds for all rules and languages together: it is divided
 among them (Bonferroni), and testing in a fixed order that stops at the first failure
-needs no correction among cutoffs. A language with too few labels gets no cutoffs.
+needs no correction among cutoffs. Languages with few labels share their cutoffs: for them
+the bound holds over all their good documents together, not for each language.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from quarry.worker import ship_module
 MIN_WORDS, MAX_REPEAT_PERCENT, WINDOW = 20, 30, 8
 #: Largest share of good documents that one rule may reject, and the probability that any rule exceeds it.
 RISK, ERROR = 0.01, 0.05
+#: Languages with fewer good labelled documents are taken together, under this name.
+FEW_LABELS, POOLED = 1_000, "*"
 #: Bad documents that a stricter cutoff must add for each good one it costs.
 WORTH = 10
 
@@ -104,12 +107,13 @@ def choose_cutoff(steps: list[tuple[float, int, int]], good: int, risk: float, e
 
 
 def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, error: float = ERROR) -> DataFrame:
-    """One row per language: ``stratum`` and a nullable cutoff for every rule.
+    """One row per language, and one for all with few labels: ``stratum`` and a nullable cutoff for every rule.
 
     ``measured`` has ``doc_id``, ``lang`` (null is a stratum of its own, named by the
     empty string) and the struct ``m``; ``labels`` has ``doc_id`` and ``quality`` (1 good,
-    0 bad, null ignored). One aggregation counts what each cutoff would reject; only
-    languages with enough good documents for any cutoff reach the driver.
+    0 bad, null ignored). A document counts once, as bad if its labels differ. One
+    aggregation counts what each cutoff would reject; only strata with enough good
+    documents for any cutoff reach the driver.
     """
     m = lambda name: F.col(f"m.{name}")
     good, bad = F.col("quality") == 1, F.col("quality") == 0
@@ -117,9 +121,12 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, er
               for rule, (value, cutoffs) in RULES.items() for k, cutoff in enumerate(cutoffs)
               for name, which in (("good", good), ("bad", bad))]
     least = math.log(error) / math.log1p(-risk)
-    strata = (measured.where(~base_failed(m)).join(labels.select("doc_id", "quality"), "doc_id")
-              .groupBy(F.coalesce("lang", F.lit("")).alias("stratum"))
-              .agg(F.count(F.when(good, 1)).alias("good"), *counts).where(F.col("good") >= least).collect())
+    labels = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    languages = (measured.where(~base_failed(m)).join(labels, "doc_id").dropDuplicates(["doc_id"])
+                 .groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count(F.when(good, 1)).alias("good"), *counts))
+    own = F.when(F.col("good") >= FEW_LABELS, F.col("lang")).otherwise(POOLED)
+    strata = (languages.groupBy(own.alias("stratum")).agg(*[F.sum(c).alias(c) for c in languages.columns[1:]])
+              .where(F.col("good") >= least).collect())
     share = error / max(1, len(strata) * len(RULES))
     rows = [(row["stratum"], *(choose_cutoff(
         [(cutoff, row[f"{rule}_{k}_good"], row[f"{rule}_{k}_bad"]) for k, cutoff in enumerate(cutoffs)],
@@ -131,14 +138,16 @@ def learn_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = RISK, er
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows with ``lang`` and the measures ``m``.
 
-    ``cutoffs`` is broadcast: it has a row only for each language with hundreds of labels."""
+    ``cutoffs`` is broadcast: it has a row only for each language with many labels, and one for the others."""
     m = lambda name: F.col(f"m.{name}")
     chosen = F.broadcast(cutoffs.select(F.struct("*").alias("_cut")))
     over = [F.coalesce(value(m) > F.col(f"_cut.{rule}"), F.lit(False)) for rule, (value, _) in RULES.items()]
     failed = F.lit(False)
     for rejected in over:
         failed = failed | rejected
-    return (measured.join(chosen, F.coalesce("lang", F.lit("")) == F.col("_cut.stratum"), "left")
+    own = F.broadcast(cutoffs.select(F.col("stratum").alias("_own")))
+    return (measured.join(own, F.coalesce("lang", F.lit("")) == F.col("_own"), "left")
+            .join(chosen, F.coalesce("_own", F.lit(POOLED)) == F.col("_cut.stratum"), "left").drop("_own")
             .withColumn("base_failed", base_failed(m))
             .withColumn("kept", ~F.col("base_failed") & ~failed).drop("_cut"))
 
@@ -150,7 +159,8 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = docs.select("doc_id", "lang", measures(F.col("text")).alias("m"))
     cutoffs = learn_cutoffs(measured, labels)
-    return judge(docs.withColumn("m", measures(F.col("text"))), cutoffs).where("kept").select(*docs.columns)
+    judged = judge(docs.select("lang", measures(F.col("text")).alias("m"), F.struct("*").alias("document")), cutoffs)
+    return judged.where("kept").select("document.*")
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
