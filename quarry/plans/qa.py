@@ -86,6 +86,24 @@ def best_answer_scores(postings: DataFrame) -> DataFrame:
     return q.join(per_question, "question_id").select("question_id", "tag", "answers", "best_score")
 
 
+def acceptance(postings: DataFrame, languages=LANGUAGES) -> DataFrame:
+    """Per listed language: questions, answered ones, those whose asker accepted one of their
+    answers, and those where that answer also has the question's highest score.
+
+    Answers are combined per question before they meet the questions, and the accepted one is
+    looked up by question and answer id, so a question with very many answers gathers nowhere.
+    Repeated rows change neither a maximum nor a lookup; only questions are made distinct.
+    """
+    a = answers(postings).select(F.col("parent_id").alias("id"), F.col("id").alias("accepted_answer"), "score")
+    best = a.groupBy("id").agg(F.max("score").alias("best"), F.lit(True).alias("answered"))
+    scores = a.groupBy("id", "accepted_answer").agg(F.max("score").alias("score"), F.lit(True).alias("accepted"))
+    q = (distinct_postings(questions(postings).where(F.col("tag").isin(languages)))
+         .select("id", "accepted_answer", F.col("tag").alias("lang")))
+    return (q.join(best, "id", "left").join(scores, ["id", "accepted_answer"], "left").groupBy("lang")
+            .agg(F.count(F.lit(1)).alias("questions"), F.count("answered").alias("answered"),
+                 F.count("accepted").alias("accepted"), F.count(F.when(F.col("score") == F.col("best"), 1)).alias("agreed")))
+
+
 def language_index(tag: Column, languages=LANGUAGES) -> Column:
     """0-based position of the tag in the list (exact match), or -1."""
     return (F.array_position(F.array(*[F.lit(t) for t in languages]), tag) - 1).cast("int")
@@ -211,6 +229,11 @@ def unanswered_questions(spark: SparkSession, base: str) -> DataFrame:
     return q.join(answered, "question_id", "left_anti")
 
 
+def accepted_answers(spark: SparkSession, base: str) -> DataFrame:
+    """How often askers accept the answer that readers score highest, per language."""
+    return acceptance(read_table(spark, base, "postings"))
+
+
 def lowest_scores(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     p = distinct_postings(read_table(spark, base, "postings"))
     best = top_k(p.select("score"), [F.col("score")], k)
@@ -256,6 +279,18 @@ SELECT DISTINCT id AS question_id, tag, score FROM postings
 WHERE posting_type = 1
   AND id NOT IN (SELECT parent_id FROM postings WHERE posting_type = 2 AND parent_id IS NOT NULL)
 """
+ACCEPTED_ANSWERS_SQL = f"""
+WITH a AS (SELECT * FROM {_DISTINCT} p WHERE posting_type = 2 AND parent_id IS NOT NULL),
+q AS (SELECT tag, EXISTS (SELECT 1 FROM a WHERE a.parent_id = p.id) AS answered,
+             (SELECT max(score) FROM a WHERE a.parent_id = p.id AND a.id = p.accepted_answer) AS chosen,
+             (SELECT max(score) FROM a WHERE a.parent_id = p.id) AS best
+      FROM {_DISTINCT} p WHERE posting_type = 1)
+SELECT tag AS lang, count(*) AS questions, count(*) FILTER (answered) AS answered, count(chosen) AS accepted,
+       count(*) FILTER (chosen = best) AS agreed
+FROM q WHERE tag IN ('JavaScript','Java','PHP','Python','C#','C++','Ruby','CSS','Objective-C',
+                     'Perl','Scala','Haskell','MATLAB','Clojure','Groovy')
+GROUP BY tag
+"""
 LOWEST_SCORES_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY score) AS INTEGER) AS rank, score
 FROM (SELECT score FROM {_DISTINCT} p ORDER BY score LIMIT 100) s
