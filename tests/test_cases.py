@@ -315,6 +315,40 @@ def test_large_levels_are_searched_alike(spark, monkeypatch):
     assert {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().collect()} == small
 
 
+@pytest.mark.parametrize("small_level", [200_000, 0])
+def test_path_numbers_are_replaced_before_they_outgrow_a_long(spark, monkeypatch, small_level):
+    edges = make_df(spark, [(a, b, "DRLU"[(a + b) % 4]) for a in range(12) for b in (2 * a + 1, 2 * a + 2, a + 3)] + [(0, 1, "Enter")],
+                    "src long, dst long, label string")
+    plain = {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().drop("prank").collect()}
+    monkeypatch.setattr("quarry.operators.graph.MAX_PATH_NUMBER", 0)
+    monkeypatch.setattr("quarry.operators.graph.SMALL_LEVEL", small_level)
+    assert {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().drop("prank").collect()} == plain
+
+
+def test_a_search_round_shuffles_neither_edges_nor_reached_states(spark, monkeypatch):
+    import quarry.operators.graph as search
+    shuffles, next_level = [], search.next_level
+
+    def watched(*args):
+        level = next_level(*args)
+        level.collect()
+        plan = level._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+        kept = None  # indent of the kept table whose own plan is being passed over
+        for line in plan.split("\n"):
+            indent = len(line) - len(line.lstrip(" :"))
+            if kept is None or indent <= kept:
+                kept = indent if "InMemoryRelation" in line else None
+                shuffles.extend([line] if "Exchange hashpartitioning" in line else [])
+        return level
+
+    monkeypatch.setattr(search, "next_level", watched)
+    monkeypatch.setattr(search, "ROWS_PER_PARTITION", 20)
+    edges = make_df(spark, [(a, b, "Down") for a in range(40) for b in (2 * a + 1, 2 * a + 2)] + [(0, 0, "Enter")],
+                    "src long, dst long, label string")
+    assert search.bfs(edges, graph.start_states(edges), 4).all().count() == 31
+    assert shuffles == []
+
+
 def test_prefix_code_round_trip(spark):
     lines = make_df(spark, [(1, "abracadabra ß𝒳"), (2, ""), (3, None), (4, " a\n\t")], "line_id long, value string")
     codes = compression.learn_codes(lines)
