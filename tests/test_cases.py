@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -315,6 +316,39 @@ def test_large_levels_are_searched_alike(spark, monkeypatch):
     assert {tuple(r) for r in bfs(edges, graph.start_states(edges)).all().collect()} == small
 
 
+def test_a_search_for_a_goal_meets_only_states_that_lead_to_it(spark, monkeypatch):
+    import quarry.operators.graph as search
+    sizes, store = [], search.Levels.store
+
+    def counted(*args):
+        found = store(*args)
+        sizes.append(found[0])
+        return found
+
+    monkeypatch.setattr(search.Levels, "store", counted)
+    aside = [(0, k, "Down") for k in range(100, 200)] + [(k, k + 100, "Down") for k in range(100, 200)]
+    edges = make_df(spark, [(0, 1, "Enter"), (1, 2, "Left"), (2, 3, "Up")] + aside, "src long, dst long, label string")
+    assert [tuple(r) for r in graph.moves_to(edges, 3).collect()] == [(3, 3, ["Enter", "Left", "Up"])]
+    assert sizes == [1, 1, 1, 1]
+
+
+@pytest.mark.parametrize("largest", [2 ** 63 - 1, 0])
+def test_the_smallest_of_all_shortest_ways_to_a_goal_is_found(spark, monkeypatch, largest):
+    monkeypatch.setattr("quarry.operators.graph.MAX_PATH_NUMBER", largest)
+    rng = random.Random(5)
+    layer = lambda k: range(10 * k, 10 * k + 10)
+    rows = [(a, b, rng.choice("DLRU")) for k in range(5) for a in layer(k) for b in rng.sample(layer(k + 1), 4)]
+    rows += [(a, a, "Enter") for a in layer(0)] + rows[:20]
+    ways = {a: [] for a in layer(0)}
+    for k in range(5):
+        for a, b, label in rows:
+            if a in layer(k) and a in ways and a != b:
+                ways[b] = min(ways.get(b, ["~"]), ways[a] + [label])
+    edges = make_df(spark, rows, "src long, dst long, label string")
+    goal = max(ways)
+    assert [tuple(r) for r in graph.moves_to(edges, goal).collect()] == [(goal, 5, ways[goal])]
+
+
 @pytest.mark.parametrize("small_level", [200_000, 0])
 def test_path_numbers_are_replaced_before_they_outgrow_a_long(spark, monkeypatch, small_level):
     edges = make_df(spark, [(a, b, "DRLU"[(a + b) % 4]) for a in range(12) for b in (2 * a + 1, 2 * a + 2, a + 3)] + [(0, 1, "Enter")],
