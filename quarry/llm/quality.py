@@ -14,10 +14,8 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections import Counter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,17 +72,10 @@ def measure(text: str | None) -> tuple[int, ...]:
 def measures(text: Column) -> Column:
     """A struct of the :data:`MEASURES` of a text.
 
-    Texts are taken from a batch one by one, so that a task never holds a second copy of them all."""
+    A plain function of rows gets about a hundred texts at once, so neither Spark nor its
+    Python workers ever hold the ten thousand texts of an Arrow batch."""
     ship_module(__name__)
-
-    @F.arrow_udf(", ".join(f"{name} long" for name in MEASURES))
-    def measured(texts: pa.Array) -> pa.Array:
-        columns = [array("q") for _ in MEASURES]
-        for text in texts:
-            for column, value in zip(columns, measure(text.as_py())):
-                column.append(value)
-        return pa.StructArray.from_arrays([pa.array(column, pa.int64()) for column in columns], names=list(MEASURES))
-
+    measured = F.udf(measure, ", ".join(f"{name} long" for name in MEASURES), useArrow=False)
     return measured.asNondeterministic()(text)  # so that filters on the measures don't run it again
 
 

@@ -128,6 +128,14 @@ def test_quality_keeps_good_and_drops_symbol_junk(spark):
     assert quality.keep_good_documents(docs, labels.limit(0)).count() == 3001
 
 
+def test_measuring_takes_few_texts_at_once(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    measured = docs.select("doc_id", quality.measures(docs.text).alias("m"))
+    plan = measured._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan  # Arrow batches hold thousands of texts
+    assert [tuple(row.m) for row in measured.orderBy("doc_id").collect()] == [quality.measure("some words"), quality.measure(None)]
+
+
 def test_small_languages_share_cutoffs_and_labels_count_once(spark):
     good, junk = " ".join(f"w{k}" for k in range(30)), " ".join(f"w{k}###$$$" for k in range(30))
     rows = [(k, junk if k % 5 == 0 else good, f"l{k % 4}", k, True) for k in range(1600)]
