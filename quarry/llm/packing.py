@@ -14,6 +14,7 @@ dealt and packed again until one shard is left.
 from __future__ import annotations
 
 import os
+import re
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
+from tokenizers import Tokenizer
 
 from quarry.llm.common import stored
 from quarry.sources.tables import read_table
@@ -37,6 +38,8 @@ END, KNOWN_WORDS = 0, 200_000
 SHARD, ISLANDS, POPULATION, CHILDREN, EPOCHS = 8_192, 2, 4, 12, 2
 #: The share of the other parent's well-filled sequences that a child takes over.
 INHERITED = 0.1
+#: Lower-case Latin letters, which the tokenizer never splits from each other.
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u017f]+")
 #: Shards in a task, and texts that are tokenized together.
 TASK_SHARDS, TASK_TEXTS = 8, 500
 
@@ -45,6 +48,18 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+class KnownWords(dict):
+    """Ids by word. Looking up a word that is missing finds and keeps its ids."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.find(word)
+        return ids
+
+
 class WordTokens:
     """Token ids of texts, for a tokenizer that lower-cases them and drops white space.
 
@@ -55,43 +70,32 @@ class WordTokens:
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.tokenizer.normalizer = normalizers.Sequence([])
-        self.merge = self.tokenizer.model.tokenize
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.split, self.merge = self.tokenizer.pre_tokenizer.pre_tokenize_str, self.tokenizer.model.tokenize
+        self.spelling = {ord(letter): self.split(letter)[0][0] for letter in map(chr, range(0x180)) if LETTERS.fullmatch(letter)}
+        self.packed_id = [number.to_bytes(4, "little") for number in range(self.tokenizer.get_vocab_size())]
+        self.known, self.older = KnownWords(self._found), {}
 
     def packed(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
         # Lower-casing character by character, as the tokenizer does, knows no final sigma.
         text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        words = text.replace("\n", " ").split(" ")
         if len(self.known) > KNOWN_WORDS:
-            self.known, self.older = {}, self.known
-        rest = []
-        for word in dict.fromkeys(words):
-            if word not in self.known:
-                ids = self.older.get(word)
-                if ids is None:
-                    ids = self._simple(word)
-                if ids is None:
-                    rest.append(word)
-                else:
-                    self.known[word] = ids
-        if rest:
-            found = self.tokenizer.encode(rest, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (4 * np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(len(rest)), side="right")).tolist()
-            self.known.update(zip(rest, (ids[start:end] for start, end in zip([0, *ends], ends))))
-        return b"".join(map(self.known.__getitem__, words))
-
-    def _simple(self, word: str) -> bytes | None:
-        """The ids of a word of ASCII letters, perhaps with a full stop or comma, which need no splitting rules."""
-        letters = word[:-1] if word.endswith((".", ",")) else word
-        if not (letters.isascii() and letters.isalpha()):
-            return None
-        tokens = self.merge(letters) + (self.merge(word[-1]) if letters != word else [])
-        return np.array([token.id for token in tokens], dtype="<u4").tobytes()
+            self.known, self.older = KnownWords(self._found), self.known
+        return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _found(self, word: str) -> bytes:
+        """The ids of a word that has not come up lately. Letters, perhaps with a full stop or comma, need no splitting rules."""
+        ids = self.older.get(word)
+        if ids is not None:
+            return ids
+        if LETTERS.fullmatch(word):
+            return self._merged(word if word.isascii() else word.translate(self.spelling))
+        if word.endswith((".", ",")) and LETTERS.fullmatch(word, 0, len(word) - 1):
+            return self.known[word[:-1]] + self.known[word[-1]]
+        return b"".join([self._merged(piece) for piece, _ in self.split(word)])
+
+    def _merged(self, piece: str) -> bytes:
+        return b"".join([self.packed_id[token.id] for token in self.merge(piece)])
 
 
 def _cutter(tokenizer, capacity: int) -> Callable:

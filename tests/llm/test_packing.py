@@ -89,3 +89,9 @@ def test_remembered_words_are_bounded(word_tokens, monkeypatch):
     monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
     first = [word_tokens.packed(f"some words {k} and more") for k in range(9)]
     assert len(word_tokens.known) + len(word_tokens.older) <= 2 * (3 + 5) and first[0] == word_tokens.packed("some words 0 and more")
+
+
+def test_known_words_are_not_tokenized_again_before_punctuation(word_tokens, tokenizer, monkeypatch):
+    word_tokens.packed("house größe , .")
+    monkeypatch.setattr(word_tokens, "merge", None)
+    assert np.frombuffer(word_tokens.packed("Größe, house."), "<u4").tolist() == tokenizer.encode("größe, house.").ids
