@@ -45,7 +45,7 @@ SHORT, SHORT_PICKS = 12, 2
 LEADERS = 4
 #: Counters of shingles, and how many of them are summed together; any number gives the same links.
 COUNTERS, SLICE = 2 ** 20, 2 ** 14
-#: Up to so many ids, 16 MB, are broadcast.
+#: Tables of up to so many ids, 16 MB, are broadcast.
 BROADCAST_IDS = 2_000_000
 #: Hashes that are computed at once.
 HASHES = 2 ** 22
@@ -242,7 +242,7 @@ def _rare_pairs(unique: DataFrame, classes: DataFrame) -> DataFrame:
 
     Up to the first shingle that two texts share, all are unmatched; enough must be left in both."""
     same = Window.partitionBy("key")
-    rows = (unique.join(classes, F.col("id") == F.col("node"), "left")
+    rows = (unique.join(_beside(classes), F.col("id") == F.col("node"), "left")
             .select("id", F.coalesce("component", "id").alias("class"), "keys.size", F.posexplode("keys.rare").alias("rank", "key"))
             .select("key", "id", "class", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("size") - F.col("rank")).alias("sizes"))
             .withColumns({"low": F.min("class").over(same), "high": F.max("class").over(same)})
@@ -291,15 +291,32 @@ def _repeated(rows: DataFrame) -> DataFrame:
     return rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "key")
 
 
-def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id`` and packed ``shingles`` of the documents in ``ids``.
+def _beside(ids: DataFrame) -> DataFrame:
+    """A stored table of ids for a join with texts or their keys.
 
-    A bounded number of ids is broadcast, so that texts are not shuffled to find the few that are needed."""
+    A bounded number of ids is broadcast, so that the texts are not shuffled to find them."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """Each ``doc_id`` that several rows have."""
+    return stored(rows.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated")
+
+
+def _once(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row for every ``doc_id``. Only rows with one of the ``repeated`` ids are shuffled."""
+    if repeated.isEmpty():
+        return rows
+    repeated = _beside(repeated)
+    several = rows.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return rows.join(repeated, "doc_id", "left_anti").select(*rows.columns).unionByName(several.select(*rows.columns))
+
+
+def _shingles_of(docs: DataFrame, ids: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``id`` and packed ``shingles`` of the documents in ``ids``."""
     ids = stored(ids.toDF("doc_id").distinct(), "ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles"))
-    return stored(texts.dropDuplicates(["id"]), "shingles")
+    texts = _once(docs.where("text is not null").join(_beside(ids), "doc_id", "left_semi"), repeated)
+    return stored(texts.select(F.col("doc_id").alias("id"), packed_shingles(F.col("text")).alias("shingles")), "shingles")
 
 
 def duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -311,13 +328,16 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sketched = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("digest"),
                                   search_keys(F.col("text"), shingle_counts(docs)).alias("keys")), "sketches")
-    first = sketched.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("id"))
-    unique = (sketched.select(F.col("doc_id").alias("id"), "keys").join(first.select("id"), "id", "left_semi").dropDuplicates(["id"]))
+    repeated = _repeated_ids(sketched)
+    texts = sketched.where("digest is not null and doc_id is not null")
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("id"))
+    copies = stored(texts.select("doc_id").distinct().join(first, F.col("doc_id") == F.col("id"), "left_anti"), "copies")
+    unique = _once(texts.select("doc_id", "keys").join(_beside(copies), "doc_id", "left_anti"), repeated).withColumnRenamed("doc_id", "id")
     members = stored(_repeated(unique.select(F.explode("keys.sketches").alias("key"), "id"))
                      .withColumn("class", F.col("id")), "buckets")
-    classes = _settle(members, _shingles_of(docs, members.select("id")))
+    classes = _settle(members, _shingles_of(docs, members.select("id"), repeated))
     pairs = stored(_rare_pairs(unique, classes), "pairs")
-    links = stored(_links(pairs, _shingles_of(docs, pairs.select(F.explode(F.array("id", "other"))))), "links")
+    links = stored(_links(pairs, _shingles_of(docs, pairs.select(F.explode(F.array("id", "other"))), repeated)), "links")
     if not links.isEmpty():
         classes = _merged(classes, connected_components(links.select("a", "b")))
     return (sketched.select("doc_id", "digest").join(first, "digest", "left")
@@ -331,12 +351,8 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Of rows with the same id one stays.
     """
     classes = stored(duplicate_classes(docs), "classes")
-    kept = docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = stored(classes.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"), "repeated")
-    if repeated.isEmpty():
-        return kept
-    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)))
+    copies = stored(classes.where("doc_id != class_id").select("doc_id").distinct(), "copies")
+    return _once(docs.join(_beside(copies), "doc_id", "left_anti").select(*docs.columns), _repeated_ids(classes))
 
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:

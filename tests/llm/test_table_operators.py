@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -86,6 +87,27 @@ def test_repeated_rows_stay_once(spark):
     assert sorted(map(tuple, kept.collect())) == [(1, "a b c d e f", "x"), (2, "other words here", "y"), (4, None, "n")]
 
 
+def test_texts_and_their_keys_are_not_shuffled(spark, monkeypatch):
+    shuffled, stored = [], near_duplicates.stored
+
+    def watched(df, name):
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        shuffled.extend(re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", df._jdf.queryExecution().explainString(mode)))
+        return stored(df, name)
+
+    rows = [(k, " ".join(f"w{k // 3}x{word}" for word in range(50 + k % 2))) for k in range(30)]
+    docs = stored(spark.createDataFrame(rows, "doc_id long, text string"), "docs")
+    monkeypatch.setattr(near_duplicates, "stored", watched)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        kept = watched(near_duplicates.keep_one_of_each(docs), "kept")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 30, 3))
+    assert shuffled and not [columns for columns in shuffled if re.search(r"\b(text|keys)#", columns)]
+
+
 def test_vector_search_recall_and_odd_vectors(spark):
     points = np.random.default_rng(1).normal(size=(4200, 16)).astype(np.float32)
     points[100:160] = points[100]
