kind_run_lengths: number small accounts whole, cut only large ones

Symptom: kind_run_lengths wrote and read 244 MB of shuffle over 3.6 million entries (0.05 GB), several times its input.
Evidence: every account was cut into chunks of entry ids, so the table of chunks had 1.57 million rows, and the entries were de-duplicated and shuffled twice, once for that table and once for the result.
Fix: accounts with no more rows than a chunk may hold are numbered and counted in one partition after one shuffle by account. Only larger accounts are cut; their rows and chunk table share one shuffle and meet in a merge join. The broadcast list of large accounts has at most one row per chunk width of entries.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 363 s, shuffle 2.17 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.51 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 608 -> 537 MB; at 6 GB of input CPU 2516 -> 1254 s, shuffle 13.20 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 3.04 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 747 -> 738 MB; with hot keys, at 1 GB of input CPU 670 -> 352 s, shuffle 2.08 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 642 -> 403 MB.

@@ -77,23 +77,31 @@ def running(df: DataFrame, keys: list[str], order_col: str, value: Column | None
 
 
 def run_numbers(df: DataFrame, keys: list[str], order_col: str, value_col: str, out: str,
-                width: int | None = None) -> DataFrame:
+                width: int | None = None, whole: bool = False) -> DataFrame:
     """Number the runs of equal consecutive values per key from 1 (nulls equal).
 
     Inside a chunk a row starts a run when its value differs from the previous
     row's; whether a chunk's first row starts a run depends on the last value
-    of the previous chunk, read from the chunk table.
+    of the previous chunk, read from the chunk table. With ``whole`` no key is
+    cut and there is no chunk table; use it only where every key's rows fit
+    into one window. Rows with a null key or order value drop out.
     """
-    if width is None:
-        width = chunk_width(df, order_col)
-    part = keys + [_CHUNK]
-    data = _with_chunk(df, order_col, width)
+    if whole:
+        part, data = keys, df
+    else:
+        part = keys + [_CHUNK]
+        data = _with_chunk(df, order_col, width or chunk_width(df, order_col))
+    # said here and not left to the join below, so that the rows and the chunk table share one shuffle
+    for name in [*part, order_col]:
+        data = data.where(F.col(name).isNotNull())
     w = Window.partitionBy(*part).orderBy(order_col)
     prev = F.lag(F.col(value_col)).over(w)
     first = F.row_number().over(w) == 1
     changed = F.when(first, 0).when(F.col(value_col).eqNullSafe(prev), 0).otherwise(1)
     local = data.withColumn("_q_chg", changed)
     local = local.withColumn("_q_local", F.sum("_q_chg").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    if whole:
+        return local.withColumn(out, F.col("_q_local") + 1).drop("_q_chg", "_q_local")
     chunks = local.groupBy(*part).agg(
         F.min(F.struct(F.col(order_col), F.col(value_col).alias("v")))["v"].alias("_q_first"),
         F.max(F.struct(F.col(order_col), F.col(value_col).alias("v")))["v"].alias("_q_last"),
@@ -106,7 +114,8 @@ def run_numbers(df: DataFrame, keys: list[str], order_col: str, value_col: str,
         "_q_carry",
         F.coalesce(F.sum(F.col("_q_bound") + F.col("_q_inner")).over(wc.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
-    joined = local.join(chunks.select(*part, "_q_bound", "_q_carry"), part)
+    # the rows already lie sorted by chunk: a merge join moves only the chunk table and broadcasts neither side
+    joined = local.join(chunks.select(*part, "_q_bound", "_q_carry").hint("merge"), part)
     return (joined.withColumn(out, (F.col("_q_carry") + F.col("_q_bound") + F.col("_q_local")).cast("long"))
             .drop(_CHUNK, "_q_chg", "_q_local", "_q_bound", "_q_carry"))
 

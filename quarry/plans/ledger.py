@@ -43,6 +43,17 @@ def _id_width(spark: SparkSession, base: str) -> int:
     return chunk_width(read_table(spark, base, "ledger"), "entry_id")
 
 
+def _by_size(spark: SparkSession, base: str, entries: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The entries of accounts with at most ``width`` rows, and those of larger accounts.
+
+    Rows are counted in the plain table: copies only make an account look larger. There is at
+    most one large account in ``width`` rows, so their list is broadcast.
+    """
+    rows = read_table(spark, base, "ledger").groupBy("account").count()
+    large = F.broadcast(rows.where(F.col("count") > width).select("account"))
+    return entries.join(large, "account", "left_anti"), entries.join(large, "account", "left_semi")
+
+
 def ledger_balances(spark: SparkSession, base: str) -> DataFrame:
     return balances(read_table(spark, base, "ledger").select("entry_id", "account", "kind", "amount"))
 
@@ -99,10 +110,17 @@ def kind_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kind_run_lengths(spark: SparkSession, base: str) -> DataFrame:
+    """Kind and length of every run. A small account lies in one partition, where its runs are numbered and counted."""
     e = _entries(spark, base, "account", "kind")
-    runs = run_numbers(e, ["account"], "entry_id", "kind", "run_no", width=_id_width(spark, base))
-    return runs.groupBy("account", "run_no").agg(F.min("kind").alias("kind"),
-                                                 F.count(F.lit(1)).alias("length"))
+    width = _id_width(spark, base)
+    small, large = _by_size(spark, base, e, width)
+
+    def lengths(entries: DataFrame, whole: bool) -> DataFrame:
+        runs = run_numbers(entries, ["account"], "entry_id", "kind", "run_no", width=width, whole=whole)
+        return runs.groupBy("account", "run_no").agg(F.min("kind").alias("kind"),
+                                                     F.count(F.lit(1)).alias("length"))
+
+    return lengths(small, whole=True).unionByName(lengths(large, whole=False))
 
 
 def first_entries(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
