kind_runs: number small accounts whole, cut only large ones

Symptom: kind_runs wrote and read 213 MB of shuffle over 3.6 million entries (0.05 GB).
Evidence: every account was cut into chunks of entry ids; the table of chunks had 1.57 million rows, and the entries were de-duplicated and shuffled once for it and once more for the result.
Fix: as in kind_run_lengths, accounts that fit into one chunk are numbered in one partition after one shuffle by account, and only larger accounts are cut.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 458 -> 323 s, shuffle 1.90 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.51 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 340 -> 369 MB; at 6 GB of input CPU 1995 -> 1167 s, shuffle 11.57 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 3.04 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 525 -> 324 s, shuffle 1.82 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.49 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 403 MB.

@@ -106,7 +106,11 @@ def net_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 def kind_runs(spark: SparkSession, base: str) -> DataFrame:
     e = _entries(spark, base, "account", "kind")
-    return run_numbers(e, ["account"], "entry_id", "kind", "run_no", width=_id_width(spark, base)).select("entry_id", "account", "run_no")
+    width = _id_width(spark, base)
+    small, large = _by_size(spark, base, e, width)
+    runs = (run_numbers(small, ["account"], "entry_id", "kind", "run_no", width=width, whole=True)
+            .unionByName(run_numbers(large, ["account"], "entry_id", "kind", "run_no", width=width)))
+    return runs.select("entry_id", "account", "run_no")
 
 
 def kind_run_lengths(spark: SparkSession, base: str) -> DataFrame:

@@ -54,7 +54,15 @@ def test_run_lengths_of_small_and_large_accounts(spark, kinds, monkeypatch, widt
     assert set(got) == {(account, no, kind, len(run)) for account, own in runs.items() for no, (kind, run) in enumerate(own, 1)}
 
 
-@pytest.mark.parametrize("job", [ledger.kind_run_lengths])
+@pytest.mark.parametrize("width", [1, 16, 300, 10_000])
+def test_runs_of_small_and_large_accounts(spark, kinds, monkeypatch, width):
+    base, runs = kinds
+    monkeypatch.setattr(ledger, "_id_width", lambda *_: width)
+    got = sorted(tuple(row) for row in ledger.kind_runs(spark, base).collect())
+    assert got == sorted((entry, account, no) for account, own in runs.items() for no, (_, run) in enumerate(own, 1) for entry in run)
+
+
+@pytest.mark.parametrize("job", [ledger.kind_runs, ledger.kind_run_lengths])
 def test_entries_of_small_accounts_are_shuffled_once_by_id_and_once_by_account(spark, kinds, monkeypatch, job):
     monkeypatch.setattr(ledger, "_id_width", lambda *_: 10_000)
     runs = job(spark, kinds[0])
