op13_hard_negatives: multiply tiles as doubles and merge heaps tile by tile

Symptom: op13_hard_negatives took 427 Python CPU seconds per GB over 0.02 GB of embeddings.
Evidence: a profile showed half of that time in products of 64-bit integers, for which numpy has no fast routine, and most of the rest in sorting the best rows of a whole block of anchors again for every tile and window.
Fix: Strassen's recursion runs on doubles wherever every sum stays below 2^53 and so is exact, else on integers as before; it now stops at sides of 32, not 16. Each tile of anchors has its own heap, and a tile of scores is searched once for all windows.
Effect: at 0.6 GB of input CPU 140 -> 146 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 3177 -> 527 s, shuffle 0.55 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 206 -> 18 s, peak JVM execution memory of a task 88 -> 88 MB; with hot keys, at 0.6 GB of input CPU 129 -> 153 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -31,7 +31,9 @@ POSITIVES = NEGATIVES = 5
 LEAST_PERCENT = 80
 #: Rows of a stripe and anchors of a block in large tables; small tables get up to MIN_STRIPES stripes.
 STRIPE_ROWS, BLOCK_ANCHORS, MIN_STRIPES = 1_000_000, 65_536, 32
-TILE_ANCHORS, TILE_ROWS, LEAF = 256, 2_048, 16
+TILE_ANCHORS, TILE_ROWS = 256, 2_048
+#: Below this side the additions of Strassen's recursion take longer than the multiplication that they save.
+LEAF = 32
 
 
 def strassen(a: np.ndarray, b: np.ndarray, leaf: int = LEAF) -> np.ndarray:
@@ -56,6 +58,16 @@ def strassen(a: np.ndarray, b: np.ndarray, leaf: int = LEAF) -> np.ndarray:
                      [lower + left, both - lower + right + strassen(a21 - a11, b11 + b12, leaf)]])
 
 
+def _exact_kind(a: np.ndarray, b: np.ndarray, inner: int) -> type:
+    """The number type for multiplying vectors of ``inner`` components: doubles where they are exact, as they multiply much faster.
+
+    A level of Strassen's recursion at most doubles the components and halves their number, and adds up to
+    four products, so no sum in it exceeds 16 * inner ** 2 * |a| * |b|. Doubles hold whole numbers up to 2 ** 53.
+    """
+    largest = [max(int(x.max(initial=0)), -int(x.min(initial=0))) for x in (a, b)]
+    return np.float64 if 16 * inner ** 2 * largest[0] * largest[1] <= 2 ** 53 else np.int64
+
+
 class Heaps:
     """The best ``k`` rows of every slot: higher scores first, then smaller ids."""
 
@@ -66,6 +78,8 @@ class Heaps:
 
     def merge(self, slot: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in further rows. ``least`` is then the score that a slot's next row must reach."""
+        if not len(slot):
+            return
         slot, ids, scores = (np.concatenate(both) for both in ((self.slot, slot), (self.ids, ids), (self.scores, scores)))
         order = np.lexsort((ids, -scores, slot))
         place = np.arange(len(order)) - np.searchsorted(slot[order], slot[order])
@@ -76,10 +90,10 @@ class Heaps:
 
 
 class _Block:
-    """A block of anchors, as it is read, and its heaps."""
+    """A block of anchors, as it is read, and the heaps of every tile of them."""
 
     def __init__(self, k: int):
-        self.k, self.parts, self.heaps = k, [], None
+        self.k, self.parts, self.heaps = k, [], []
 
     def add_anchors(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, limits: pa.Array) -> None:
         self.parts.append((ids, labels, vectors, limits.to_pylist()))
@@ -97,36 +111,38 @@ class _Block:
             self.windows = np.full((len(limits), max(map(len, filter(None, limits)))), -1)  # no score lies in the window of -1
             for row, own in enumerate(limits):
                 self.windows[row, :len(own or ())] = own or ()
-        self.heaps = Heaps(len(self.ids) * (1 if self.windows is None else self.windows.shape[1]), self.k)
+        slots = 1 if self.windows is None else self.windows.shape[1]
+        self.heaps = [Heaps(len(self.ids[start:start + TILE_ANCHORS]) * slots, self.k) for start in range(0, len(self.ids), TILE_ANCHORS)]
 
     def meet(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray) -> None:
         """Score a tile of rows with all anchors and keep the best."""
         width = max(self.vectors.shape[1], vectors.shape[1])
         if width > self.vectors.shape[1]:
             self.vectors = np.pad(self.vectors, ((0, 0), (0, width - self.vectors.shape[1])))
-        across = np.ascontiguousarray(np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))).T)
-        for start in range(0, len(self.ids), TILE_ANCHORS):
-            tile = slice(start, start + TILE_ANCHORS)
-            scores = strassen(self.vectors[tile], across)
+        kind = _exact_kind(self.vectors, vectors, width)
+        across = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1]))).T.astype(kind, order="C")
+        for number, heaps in enumerate(self.heaps):
+            tile = slice(number * TILE_ANCHORS, (number + 1) * TILE_ANCHORS)
+            scores = strassen(self.vectors[tile].astype(kind), across).astype(np.int64)
             same = self.labels[tile, None] == labels[None, :]
             if self.windows is None:
-                wanted = same & (self.ids[tile, None] != ids[None, :]) & (scores >= self.heaps.least[tile, None])
-                self._keep(wanted, scores, ids, np.arange(len(self.ids))[tile])
+                anchor, row = np.nonzero(same & (self.ids[tile, None] != ids[None, :]) & (scores >= heaps.least[:, None]))
+                heaps.merge(anchor, ids[row], scores[anchor, row])
                 continue
-            for k in range(self.windows.shape[1]):
-                slots = np.arange(len(self.ids))[tile] * self.windows.shape[1] + k
-                top = self.windows[tile, k, None]
-                least = np.maximum(-(-LEAST_PERCENT * top // 100), self.heaps.least[slots, None])
-                self._keep(~same & (scores <= top) & (scores >= least), scores, ids, slots)
-
-    def _keep(self, wanted: np.ndarray, scores: np.ndarray, ids: np.ndarray, slots: np.ndarray) -> None:
-        anchor, row = np.nonzero(wanted)
-        if len(anchor):
-            self.heaps.merge(slots[anchor], ids[row], scores[anchor, row])
+            top = self.windows[tile]
+            least = np.maximum(-(-LEAST_PERCENT * top // 100), heaps.least.reshape(top.shape))
+            # the whole tile is searched once, for rows between an anchor's lowest and highest bound
+            anchor, row = np.nonzero(~same & (scores <= top.max(axis=1)[:, None]) & (scores >= least.min(axis=1)[:, None]))
+            near = scores[anchor, row]
+            for k in range(top.shape[1]):
+                fits = (near <= top[anchor, k]) & (near >= least[anchor, k])
+                heaps.merge(anchor[fits] * top.shape[1] + k, ids[row[fits]], near[fits])
 
     def result(self) -> pa.RecordBatch:
         slots = 1 if self.windows is None else self.windows.shape[1]
-        found = (self.ids[self.heaps.slot // slots], self.heaps.slot % slots, self.heaps.ids, self.heaps.scores)
+        slot, ids, scores = (np.concatenate([getattr(heaps, name) for heaps in self.heaps]) for name in ("slot", "ids", "scores"))
+        anchor = np.concatenate([number * TILE_ANCHORS + heaps.slot // slots for number, heaps in enumerate(self.heaps)])
+        found = (self.ids[anchor], slot % slots, ids, scores)
         return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in found], names=["anchor_id", "slot", "vec_id", "score"])
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,3 +69,34 @@ def test_odd_rows_take_no_part(spark, rows):
 def test_shorter_vectors_are_filled_up(spark):
     rows = [(10, 1, [1.0, 1.0]), (11, 1, [1.0]), (12, 2, [0.9, 0.0, 5.0]), (13, 2, [])]
     assert mined(spark, rows) == [(10, 11, 1, 12, 65536, 58880)]
+
+
+def test_products_are_exact_for_components_of_any_size(spark):
+    rng = np.random.default_rng(5)
+    for largest, kind in ((2 ** 9, np.float64), (2 ** 24, np.int64)):
+        a, b = (rng.integers(largest - 9, largest, shape) for shape in ((40, 70), (70, 50)))
+        assert hn._exact_kind(a, b, 70) is hn._exact_kind(-a, b, 70) is kind
+        assert (hn.strassen(a.astype(kind), b.astype(kind), 1) == a @ b).all()
+    long = [(i, i % 2, [60000.0 + i % 7, 60000.0 - i % 5, -60000.0]) for i in range(60)]  # too large for doubles
+    assert mined(spark, long) == plain(long) != []
+
+
+def test_a_tile_is_merged_only_with_the_best_rows_of_its_own_anchors(monkeypatch):
+    held, merge = [], hn.Heaps.merge
+
+    def watched(heaps, *found):
+        held.append(len(heaps.slot))
+        merge(heaps, *found)
+
+    monkeypatch.setattr(hn.Heaps, "merge", watched)
+    monkeypatch.setattr(hn, "TILE_ANCHORS", 4)
+    rng = np.random.default_rng(7)
+    ids, labels, vectors = np.arange(100), rng.integers(0, 2, 100), rng.integers(0, 9, (100, 6))
+    for limits in (None, [300, 200]):
+        block = hn._Block(3)
+        block.add_anchors(ids, labels, vectors, pa.array([limits] * 100, pa.list_(pa.int64())))
+        block.close()
+        for start in (0, 50):
+            block.meet(ids[start:start + 50], labels[start:start + 50], vectors[start:start + 50])
+        assert block.result().num_rows > 100
+    assert 0 < max(held) <= 4 * 2 * 3  # anchors of a tile, windows, rows of a heap
